@@ -1,0 +1,20 @@
+"""Join helpers: a broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped to every executor.  Above it the join
+# is left to the planner (sort-merge, or adaptive re-planning at run time).
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``limit`` rows.
+
+    The count reads at most ``limit + 1`` rows, so checking a large side costs
+    little; a side over the limit is returned unhinted.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
