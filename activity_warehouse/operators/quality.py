@@ -46,8 +46,13 @@ class Test:
     field: str | None = None    # for relationships: the parent column
 
 
-def run_tests(tables: dict[str, DataFrame], tests: list[Test]) -> list[tuple[Test, int]]:
-    """Failures of each test: NULL rows, repeated values or orphan values."""
+def run_tests(tables: dict[str, DataFrame], tests: list[Test],
+              row_counts: dict | None = None) -> list[tuple[Test, int]]:
+    """Failures of each test: NULL rows, repeated values or orphan values.
+
+    The not-null tests of a table (and, when ``row_counts`` is given, its row
+    count) come from a single aggregate over it.
+    """
     out = []
     by_table: dict[str, list[Test]] = {}
     for t in tests:
@@ -58,10 +63,13 @@ def run_tests(tables: dict[str, DataFrame], tests: list[Test]) -> list[tuple[Tes
             continue
         nn = [t for t in ts if t.test_name == "not_null"]
         counts = {}
-        if nn:
-            row = df.agg(*[F.count_if(F.col(t.column_name).isNull()).alias(f"c{i}")
+        if nn or row_counts is not None:
+            row = df.agg(F.count(F.lit(1)).alias("n"),
+                         *[F.count_if(F.col(t.column_name).isNull()).alias(f"c{i}")
                            for i, t in enumerate(nn)]).first()
             counts = {t: int(row[f"c{i}"]) for i, t in enumerate(nn)}
+            if row_counts is not None:
+                row_counts[name] = int(row["n"])
         for t in ts:
             if t.test_name == "not_null":
                 out.append((t, counts[t]))

@@ -141,14 +141,15 @@ def refresh(spark: SparkSession, app: dict[str, DataFrame], wh: Warehouse, gate:
 
     def test_layer(names: list[str], tests) -> bool:
         tables = _tables_for_tests(wh)
-        outcome = run_tests(tables, tests)
+        counts: dict = {}
+        outcome = run_tests(tables, tests, counts)
         result.test_results.extend(outcome)
         ok = True
         for name in names:
             failed = sum(1 for t, n in outcome if t.table_name == name and n > 0)
             r = result.tables[name]
             r.failed_tests = failed
-            r.total_rows = tables[name].count() if name in tables else 0
+            r.total_rows = counts.get(name, 0)
             r.status = "built" if failed == 0 else "failed_tests"
             ok = ok and failed == 0
         return ok or not gate

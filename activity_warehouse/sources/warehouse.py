@@ -25,7 +25,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         # fault_hook(event, table_name) may raise InterruptedWrite to simulate a crash.
         self.fault_hook = fault_hook
+        # The journal is small (one row per publish step) and this instance is
+        # its only writer, so it is read once and then kept in step in memory.
+        self._entries = [r.asDict() for r in self._journal().collect()]
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -89,8 +92,7 @@ class Warehouse:
         return df
 
     def exists(self, name: str) -> bool:
-        return self._journal().where(
-            (F.col("table_name") == name) & (F.col("state") == "published")).limit(1).count() > 0
+        return any(e["table_name"] == name and e["state"] == "published" for e in self._entries)
 
     # ---------------------------------------------------------------- journal
     def _journal(self) -> DataFrame:
@@ -103,14 +105,13 @@ class Warehouse:
         row = [(name, load_id, state, staged_path, partitioned, full_replace)]
         (self.spark.createDataFrame(row, _JOURNAL_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._journal_path()))
+        self._entries.append(dict(zip(_JOURNAL_SCHEMA.fieldNames(), row[0])))
 
     def pending_publishes(self) -> list[dict]:
         """Staged loads whose publish has not been recorded as finished."""
-        j = self._journal()
-        staged = j.where(F.col("state") == "staged")
-        done = j.where(F.col("state") == "published").select("table_name", "load_id")
-        rows = staged.join(done, ["table_name", "load_id"], "left_anti").collect()
-        return [r.asDict() for r in rows]
+        done = {(e["table_name"], e["load_id"]) for e in self._entries if e["state"] == "published"}
+        return [e for e in self._entries
+                if e["state"] == "staged" and (e["table_name"], e["load_id"]) not in done]
 
     def recover(self) -> list[str]:
         """Replay every unfinished publish; returns the tables that were repaired."""
@@ -134,6 +135,10 @@ class Warehouse:
 
     def _publish(self, name, load_id, staged_path, partitioned, full_replace) -> None:
         staged = self.spark.read.parquet(staged_path)
+        if partitioned:
+            # Adaptive rebalancing on the partition column: small days share a
+            # task, a large day is split, so files come out near the advisory size.
+            staged = staged.hint("rebalance", PARTITION_COLUMN)
         writer = staged.write.mode("overwrite")
         if partitioned:
             mode = "static" if full_replace else "dynamic"
@@ -154,34 +159,41 @@ class Warehouse:
 
         Only partitions that hold batch rows, or rows replaced by them, are
         rewritten.  Returns the number of batch rows (0 means nothing was written).
+        The batch is counted by an observation on the staged write itself, so
+        it is not computed an extra time.
         """
-        staged_batch = self.checkpoint_batch(name, batch)
-        n = staged_batch.count()
-        if n == 0:
+        if batch.limit(1).count() == 0:
             if not self.exists(name):
-                self.replace(name, staged_batch)
+                self.replace(name, batch)
             return 0
+        observed = Observation(f"batch_{name}_{uuid.uuid4().hex[:8]}")
+        batch_p = with_partition_column(batch).observe(observed, F.count(F.lit(1)).alias("rows"))
         target = self.read(name, schema)
         if target is None:
-            self.replace(name, staged_batch)
-            return n
-        batch_p = with_partition_column(staged_batch)
+            self._stage_and_publish(name, batch_p, partitioned=True, full_replace=True)
+            return int(observed.get["rows"])
         target_p = with_partition_column(target)
-        batch_keys = staged_batch.select(*keys).distinct()
+        batch_keys = batch.select(*keys).distinct()
         # Days to rewrite: those of the batch, plus those holding a version the
         # batch replaces (normally the same days).
         replaced_days = target_p.join(batch_keys, keys, "left_semi").select(PARTITION_COLUMN)
-        days = batch_p.select(PARTITION_COLUMN).union(replaced_days).distinct()
+        days = with_partition_column(batch).select(PARTITION_COLUMN).union(replaced_days).distinct()
         kept = (target_p.join(days, [PARTITION_COLUMN], "left_semi")
                 .join(batch_keys, keys, "left_anti"))
+        plain = kept.unionByName(with_partition_column(batch))
         contents = kept.unionByName(batch_p)
-        self._rewrite_days(name, target, contents, days, keys, batch_keys, staged_batch)
-        return n
+        self._rewrite_days(name, target, contents, days, keys, batch_keys,
+                           batch_p.drop(PARTITION_COLUMN), plain)
+        return int(observed.get["rows"])
 
-    def _rewrite_days(self, name, target, contents, days, keys, removed_keys, added) -> None:
+    def _rewrite_days(self, name, target, contents, days, keys, removed_keys, added,
+                      plain=None) -> None:
         """Publish ``contents`` over ``days``; fall back to a full rewrite when a
-        day would become empty, which a dynamic overwrite cannot express."""
-        emptied = days.join(contents.select(PARTITION_COLUMN).distinct(), [PARTITION_COLUMN], "left_anti")
+        day would become empty, which a dynamic overwrite cannot express.
+
+        ``plain`` is ``contents`` without observation nodes, for the check."""
+        probe = contents if plain is None else plain
+        emptied = days.join(probe.select(PARTITION_COLUMN).distinct(), [PARTITION_COLUMN], "left_anti")
         if emptied.limit(1).count() > 0:
             survivors = target.join(removed_keys, keys, "left_anti")
             if added is not None:
