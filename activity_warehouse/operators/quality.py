@@ -62,8 +62,23 @@ def run_tests(tables: dict[str, DataFrame], tests: list[Test],
         if df is None:
             continue
         nn = [t for t in ts if t.test_name == "not_null"]
-        counts = {}
-        if nn or row_counts is not None:
+        uq = [t for t in ts if t.test_name == "unique"]
+        counts: dict = {}
+        if len(uq) == 1:
+            # One job for the table: group by the unique column, then count rows,
+            # NULLs of every not-null column and repeated non-NULL keys.
+            key = uq[0].column_name
+            g = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"),
+                                    *[F.count_if(F.col(t.column_name).isNull()).alias(f"n{i}")
+                                      for i, t in enumerate(nn)])
+            row = g.agg(F.sum("_c").alias("rows"),
+                        F.count_if(F.col(key).isNotNull() & (F.col("_c") > 1)).alias("dups"),
+                        *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(nn))]).first()
+            counts = {t: int(row[f"n{i}"] or 0) for i, t in enumerate(nn)}
+            counts[uq[0]] = int(row["dups"] or 0)
+            if row_counts is not None:
+                row_counts[name] = int(row["rows"] or 0)
+        elif nn or uq or row_counts is not None:
             row = df.agg(F.count(F.lit(1)).alias("n"),
                          *[F.count_if(F.col(t.column_name).isNull()).alias(f"c{i}")
                            for i, t in enumerate(nn)]).first()
@@ -71,7 +86,7 @@ def run_tests(tables: dict[str, DataFrame], tests: list[Test],
             if row_counts is not None:
                 row_counts[name] = int(row["n"])
         for t in ts:
-            if t.test_name == "not_null":
+            if t.test_name in ("not_null", "unique") and t in counts:
                 out.append((t, counts[t]))
             elif t.test_name == "unique":
                 out.append((t, check_unique(df, [t.column_name]).count()))

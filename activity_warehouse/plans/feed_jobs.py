@@ -140,4 +140,5 @@ def evolve_landing_value_types(spark: SparkSession, source_dir: str, root: str |
     if batch.where(F.col("value__v_text").isNotNull()).limit(1).count() == 0:
         batch = batch.drop("value__v_text")
     wh.delete_insert("stg_integer_app_results", batch, ["app_result_id"], schema)
+    wh.flush()
     return wh.read("stg_integer_app_results", schema)

@@ -89,10 +89,8 @@ def build_staging(wh: Warehouse, lookback_seconds: float = 0.0) -> int:
 
 def build_dimension(wh: Warehouse) -> int:
     staging = wh.read(schemas.STAGING_TABLE, schemas.STAGING)
-    dim = models.dimension(staging)
-    dim = wh.checkpoint_batch(schemas.DIMENSION_TABLE, dim)
-    wh.replace(schemas.DIMENSION_TABLE, dim, partitioned=False)
-    return dim.count()
+    wh.replace(schemas.DIMENSION_TABLE, models.dimension(staging), partitioned=False)
+    return wh.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False).count()
 
 
 def fact_batch(staging: DataFrame, fact: DataFrame | None, lookback_seconds: float = 0.0) -> DataFrame:
@@ -158,11 +156,13 @@ def refresh(spark: SparkSession, app: dict[str, DataFrame], wh: Warehouse, gate:
         n = land(wh, app, spec, load_id, lookback_seconds)
         result.tables[spec.landing_table] = TableResult(spec.landing_table, batch_rows=n)
     if not test_layer(list(schemas.LANDING_TABLES), models.LANDING_TESTS):
+        wh.flush()
         return result
 
     n = build_staging(wh, lookback_seconds)
     result.tables[schemas.STAGING_TABLE] = TableResult(schemas.STAGING_TABLE, batch_rows=n)
     if not test_layer([schemas.STAGING_TABLE], models.STAGING_TESTS):
+        wh.flush()
         return result
 
     n = build_dimension(wh)
@@ -171,4 +171,5 @@ def refresh(spark: SparkSession, app: dict[str, DataFrame], wh: Warehouse, gate:
     n = build_fact(wh, lookback_seconds)
     result.tables[schemas.FACT_TABLE] = TableResult(schemas.FACT_TABLE, batch_rows=n)
     test_layer([schemas.FACT_TABLE], models.FACT_TESTS)
+    wh.flush()
     return result

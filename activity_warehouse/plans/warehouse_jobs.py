@@ -41,6 +41,7 @@ def _land_job(spark: SparkSession, source_dir: str, spec: schemas.Subtype, root=
     app = application_tables(spark, source_dir)
     load_id = uuid.uuid4().hex
     rf.land(wh, app, spec, load_id)
+    wh.flush()
     landed = wh.read(spec.landing_table, schemas.landing_schema(spec))
     failures = run_tests({spec.landing_table: landed},
                          [t for t in models.LANDING_TESTS if t.table_name == spec.landing_table])
@@ -93,6 +94,7 @@ def build_user_activity_staging(spark: SparkSession, source_dir: str) -> DataFra
     for spec in schemas.SUBTYPES:
         rf.land(wh, app, spec, load_id)
     rf.build_staging(wh)
+    wh.flush()
     return wh.read(schemas.STAGING_TABLE, schemas.STAGING)
 
 
@@ -106,6 +108,7 @@ def build_content_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
         rf.land(wh, app, spec, load_id)
     rf.build_staging(wh)
     rf.build_dimension(wh)
+    wh.flush()
     return wh.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False)
 
 
@@ -153,6 +156,7 @@ def full_refresh(spark: SparkSession, app: dict[str, DataFrame], wh: Warehouse)
                    side.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False),
                    partitioned=False)
         wh.replace(schemas.FACT_TABLE, side.read(schemas.FACT_TABLE, schemas.FACT))
+    wh.flush()
     return wh.read(schemas.FACT_TABLE, schemas.FACT)
 
 

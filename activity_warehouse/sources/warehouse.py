@@ -23,6 +23,7 @@ days it touches.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMN = "created_date"
+# A batch at most this many rows has its keys broadcast to the target scan.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 _JOURNAL_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -56,6 +59,7 @@ class Warehouse:
         # The journal is small (one row per publish step) and this instance is
         # its only writer, so it is read once and then kept in step in memory.
         self._entries = [r.asDict() for r in self._journal().collect()]
+        self._unwritten: list[tuple] = []
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -102,10 +106,26 @@ class Warehouse:
             return self.spark.createDataFrame([], _JOURNAL_SCHEMA)
 
     def _record(self, name, load_id, state, staged_path, partitioned, full_replace) -> None:
-        row = [(name, load_id, state, staged_path, partitioned, full_replace)]
-        (self.spark.createDataFrame(row, _JOURNAL_SCHEMA).coalesce(1)
+        """Add a journal entry.
+
+        A 'published' entry is only buffered: it is written together with the
+        next entry (or by :meth:`flush`).  If the process dies first, recovery
+        replays that latest publish once more, which rewrites the same
+        partitions with the same rows and so changes nothing.
+        """
+        row = (name, load_id, state, staged_path, partitioned, full_replace)
+        self._entries.append(dict(zip(_JOURNAL_SCHEMA.fieldNames(), row)))
+        self._unwritten.append(row)
+        if state != "published":
+            self.flush()
+
+    def flush(self) -> None:
+        """Write buffered journal entries."""
+        if not self._unwritten:
+            return
+        (self.spark.createDataFrame(self._unwritten, _JOURNAL_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._journal_path()))
-        self._entries.append(dict(zip(_JOURNAL_SCHEMA.fieldNames(), row[0])))
+        self._unwritten = []
 
     def pending_publishes(self) -> list[dict]:
         """Staged loads whose publish has not been recorded as finished."""
@@ -157,50 +177,45 @@ class Warehouse:
                       schema: T.StructType) -> int:
         """Delete target rows whose keys are in the batch, then insert the whole batch.
 
-        Only partitions that hold batch rows, or rows replaced by them, are
-        rewritten.  Returns the number of batch rows (0 means nothing was written).
-        The batch is counted by an observation on the staged write itself, so
-        it is not computed an extra time.
+        The batch is materialised once in the warehouse folder (which also makes
+        it the staged copy of a first load).  Only the days that hold batch rows,
+        or rows the batch replaces, are read back (partition-pruned by a literal
+        day list) and rewritten.  Returns the number of batch rows; 0 means
+        nothing was written.
         """
-        if batch.limit(1).count() == 0:
-            if not self.exists(name):
-                self.replace(name, batch)
-            return 0
-        observed = Observation(f"batch_{name}_{uuid.uuid4().hex[:8]}")
-        batch_p = with_partition_column(batch).observe(observed, F.count(F.lit(1)).alias("rows"))
+        staged_batch, path, n, batch_days = self._materialise(name, with_partition_column(batch))
         target = self.read(name, schema)
+        if n == 0:
+            if target is None:
+                self._publish_staged(name, path, full_replace=True)
+            return 0
         if target is None:
-            self._stage_and_publish(name, batch_p, partitioned=True, full_replace=True)
-            return int(observed.get["rows"])
+            self._publish_staged(name, path, full_replace=True)
+            return n
         target_p = with_partition_column(target)
-        batch_keys = batch.select(*keys).distinct()
-        # Days to rewrite: those of the batch, plus those holding a version the
-        # batch replaces (normally the same days).
-        replaced_days = target_p.join(batch_keys, keys, "left_semi").select(PARTITION_COLUMN)
-        days = with_partition_column(batch).select(PARTITION_COLUMN).union(replaced_days).distinct()
-        kept = (target_p.join(days, [PARTITION_COLUMN], "left_semi")
-                .join(batch_keys, keys, "left_anti"))
-        plain = kept.unionByName(with_partition_column(batch))
-        contents = kept.unionByName(batch_p)
-        self._rewrite_days(name, target, contents, days, keys, batch_keys,
-                           batch_p.drop(PARTITION_COLUMN), plain)
-        return int(observed.get["rows"])
-
-    def _rewrite_days(self, name, target, contents, days, keys, removed_keys, added,
-                      plain=None) -> None:
-        """Publish ``contents`` over ``days``; fall back to a full rewrite when a
-        day would become empty, which a dynamic overwrite cannot express.
-
-        ``plain`` is ``contents`` without observation nodes, for the check."""
-        probe = contents if plain is None else plain
-        emptied = days.join(probe.select(PARTITION_COLUMN).distinct(), [PARTITION_COLUMN], "left_anti")
-        if emptied.limit(1).count() > 0:
-            survivors = target.join(removed_keys, keys, "left_anti")
-            if added is not None:
-                survivors = survivors.unionByName(added)
-            self.replace(name, self.checkpoint_batch(name, survivors))
-            return
-        self._stage_and_publish(name, contents, partitioned=True, full_replace=False)
+        batch_keys = staged_batch.select(*keys).distinct()
+        if n <= BROADCAST_ROW_LIMIT:
+            batch_keys = F.broadcast(batch_keys)
+        # Versions the batch replaces normally sit on the batch's own days; any
+        # that moved elsewhere are found by a scan of the key and day columns.
+        moved = [r[PARTITION_COLUMN] for r in
+                 target_p.where(~_in_days(batch_days)).join(batch_keys, keys, "left_semi")
+                 .select(PARTITION_COLUMN).distinct().collect()]
+        days = batch_days + moved
+        kept = target_p.where(_in_days(days)).join(batch_keys, keys, "left_anti")
+        if moved:
+            still = {r[PARTITION_COLUMN] for r in
+                     kept.where(_in_days(moved)).select(PARTITION_COLUMN).distinct().collect()}
+            if set(moved) - still:
+                # A day would become empty, which a dynamic overwrite cannot
+                # express: rewrite the whole table instead.
+                survivors = target.join(batch_keys, keys, "left_anti").unionByName(
+                    staged_batch.drop(PARTITION_COLUMN))
+                self.replace(name, self.checkpoint_batch(name, survivors))
+                return n
+        self._stage_and_publish(name, kept.unionByName(staged_batch), partitioned=True,
+                                full_replace=False)
+        return n
 
     def delete_keys(self, name: str, keys_df: DataFrame, keys: list[str],
                     schema: T.StructType) -> int:
@@ -209,17 +224,38 @@ class Warehouse:
         if target is None:
             return 0
         target_p = with_partition_column(target)
-        gone = target_p.join(keys_df.select(*keys).distinct(), keys, "left_semi")
-        days = gone.select(PARTITION_COLUMN).distinct()
-        removed = gone.count()
+        doomed = keys_df.select(*keys).distinct()
+        per_day = target_p.join(doomed, keys, "left_semi").groupBy(PARTITION_COLUMN).count().collect()
+        removed = sum(r["count"] for r in per_day)
         if removed == 0:
             return 0
-        doomed = keys_df.select(*keys).distinct()
-        kept = (target_p.join(days, [PARTITION_COLUMN], "left_semi")
-                .join(doomed, keys, "left_anti"))
-        self._rewrite_days(name, target, kept, days, keys, doomed, None)
+        days = [r[PARTITION_COLUMN] for r in per_day]
+        kept = target_p.where(_in_days(days)).join(doomed, keys, "left_anti")
+        still = {r[PARTITION_COLUMN] for r in kept.select(PARTITION_COLUMN).distinct().collect()}
+        if set(days) - still:
+            self.replace(name, self.checkpoint_batch(name, target.join(doomed, keys, "left_anti")))
+            return removed
+        self._stage_and_publish(name, kept, partitioned=True, full_replace=False)
         return removed
 
+    def _materialise(self, name: str, df: DataFrame) -> tuple[DataFrame, str, int, list]:
+        """Write ``df`` under ``_pending``; its row count and days are observed
+        during that write (the day set is small: one entry per calendar day)."""
+        path = f"{self.root}/_pending/{name}/{uuid.uuid4().hex}"
+        obs = Observation(f"materialise_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows"),
+                   F.collect_set(F.coalesce(F.col(PARTITION_COLUMN).cast("string"), F.lit(""))).alias("days")
+                   ).write.mode("overwrite").parquet(path)
+        m = obs.get
+        days = [None if d == "" else date.fromisoformat(d) for d in (m["days"] or [])]
+        return self.spark.read.schema(df.schema).parquet(path), path, int(m["rows"]), days
+
+    def _publish_staged(self, name: str, path: str, full_replace: bool) -> None:
+        load_id = path.rsplit("/", 1)[-1]
+        self._record(name, load_id, "staged", path, True, full_replace)
+        self._fault("after_stage", name)
+        self._publish(name, load_id, path, True, full_replace)
+
     def checkpoint_batch(self, name: str, batch: DataFrame) -> DataFrame:
         """Materialise a batch in the warehouse folder and read it back.
 
@@ -232,6 +268,17 @@ class Warehouse:
         return self.spark.read.schema(batch.schema).parquet(path)
 
 
+def _in_days(days: list) -> F.Column:
+    """Membership in a literal list of days, which Spark prunes partitions with."""
+    if not days:
+        return F.lit(False)
+    non_null = [d for d in days if d is not None]
+    cond = F.col(PARTITION_COLUMN).isin(*non_null) if non_null else F.lit(False)
+    if len(non_null) < len(days):
+        cond = cond | F.col(PARTITION_COLUMN).isNull()
+    return F.coalesce(cond, F.lit(False))
+
+
 def with_partition_column(df: DataFrame) -> DataFrame:
     if PARTITION_COLUMN in df.columns:
         return df

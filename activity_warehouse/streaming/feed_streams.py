@@ -80,6 +80,7 @@ class _Job:
             df = df.persist()
             try:
                 process(df, batch_id)
+                self.wh.flush()
             finally:
                 df.unpersist()
         drain(self.stream, guarded, self.checkpoint)
