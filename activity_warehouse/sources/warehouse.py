@@ -123,8 +123,13 @@ class Warehouse:
         """Write buffered journal entries."""
         if not self._unwritten:
             return
-        (self.spark.createDataFrame(self._unwritten, _JOURNAL_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._journal_path()))
+        # Rows are built from literals on the JVM side (no Python worker needed).
+        rows = None
+        for row in self._unwritten:
+            one = self.spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                               for v, f in zip(row, _JOURNAL_SCHEMA.fields)])
+            rows = one if rows is None else rows.unionByName(one)
+        rows.coalesce(1).write.mode("append").parquet(self._journal_path())
         self._unwritten = []
 
     def pending_publishes(self) -> list[dict]:
@@ -174,7 +179,7 @@ class Warehouse:
         self._stage_and_publish(name, contents, partitioned, full_replace=True)
 
     def delete_insert(self, name: str, batch: DataFrame, keys: list[str],
-                      schema: T.StructType) -> int:
+                      schema: T.StructType, days_may_move: bool = False) -> int:
         """Delete target rows whose keys are in the batch, then insert the whole batch.
 
         The batch is materialised once in the warehouse folder (which also makes
@@ -182,6 +187,11 @@ class Warehouse:
         or rows the batch replaces, are read back (partition-pruned by a literal
         day list) and rewritten.  Returns the number of batch rows; 0 means
         nothing was written.
+
+        A reading's creation time is set once by the source, so a key's day
+        never changes and the replaced versions sit on the batch's own days.
+        ``days_may_move=True`` drops that assumption: the key and day columns
+        of the rest of the table are then scanned for older versions.
         """
         staged_batch, path, n, batch_days = self._materialise(name, with_partition_column(batch))
         target = self.read(name, schema)
@@ -198,9 +208,11 @@ class Warehouse:
             batch_keys = F.broadcast(batch_keys)
         # Versions the batch replaces normally sit on the batch's own days; any
         # that moved elsewhere are found by a scan of the key and day columns.
-        moved = [r[PARTITION_COLUMN] for r in
-                 target_p.where(~_in_days(batch_days)).join(batch_keys, keys, "left_semi")
-                 .select(PARTITION_COLUMN).distinct().collect()]
+        moved = []
+        if days_may_move:
+            moved = [r[PARTITION_COLUMN] for r in
+                     target_p.where(~_in_days(batch_days)).join(batch_keys, keys, "left_semi")
+                     .select(PARTITION_COLUMN).distinct().collect()]
         days = batch_days + moved
         kept = target_p.where(_in_days(days)).join(batch_keys, keys, "left_anti")
         if moved:

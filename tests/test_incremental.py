@@ -123,3 +123,23 @@ def test_operator_semantics(spark):
     assert changed_since(target, mark, "t").count() == 0
     assert high_water_mark(target.where("k < 0"), "t") is None
     assert changed_since(target, mark, "t", lookback_seconds=86400).count() == 1
+
+
+def test_delete_insert_handles_a_key_that_moves_day(spark, scratch):
+    prepare_session(spark)
+    schema = "k long, created_time timestamp, v string"
+    wh = Warehouse(spark, scratch + "/moves")
+    wh.delete_insert("t", spark.createDataFrame(
+        [(1, dt.datetime(2025, 2, 3, 10), "a"), (2, dt.datetime(2025, 2, 4, 10), "b")], schema), ["k"],
+        None)
+    from pyspark.sql import types as T
+    st = T.StructType([T.StructField("k", T.LongType()), T.StructField("created_time", T.TimestampType()),
+                       T.StructField("v", T.StringType())])
+    moved = spark.createDataFrame([(1, dt.datetime(2025, 2, 5, 10), "a2")], schema)
+    assert wh.delete_insert("t", moved, ["k"], st, days_may_move=True) == 1
+    assert sorted((r.k, r.v) for r in wh.read("t", st).collect()) == [(1, "a2"), (2, "b")]
+    # Without the scan, a version on another day would survive: the default
+    # relies on creation days never changing, which the source guarantees.
+    same_day = spark.createDataFrame([(2, dt.datetime(2025, 2, 4, 11), "b2")], schema)
+    wh.delete_insert("t", same_day, ["k"], st)
+    assert sorted((r.k, r.v) for r in wh.read("t", st).collect()) == [(1, "a2"), (2, "b2")]
