@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.expressions import naive_literal, render_timestamp
+from ..functions.expressions import (content_description, content_name, naive_literal,
+                                     render_timestamp)
 from ..operators.joins import small_side
 from ..session import prepare_session, warehouse_root
 from ..sources.tables import application_tables, read_source
 from . import models
-from .warehouse_jobs import full_model
 
 SECRET_CONF = "spark.activity_warehouse.pseudonym_secret"
 DEFAULT_AT = "2025-03-01 00:00:00"
@@ -47,11 +47,26 @@ def keyed_hash(c: F.Column, secret: str) -> F.Column:
 
 
 def labeled_with_patient(app: dict[str, DataFrame]) -> DataFrame:
-    """Labelled activity rows with the patient of their reading."""
-    m = full_model(app)
-    lab = models.labeled(m[schemas.FACT_TABLE], m[schemas.DIMENSION_TABLE])
-    patients = app["app_results"].select(F.col("id").alias("app_result_id"), "patient_id")
-    return lab.join(patients, "app_result_id", "left")
+    """Labelled activity rows with the patient of their reading.
+
+    The patient rides along from the parent row through the extract, so no
+    second join to the parent table is needed.
+    """
+    parts = []
+    for spec in schemas.SUBTYPES:
+        landed = models.landing_batch(app, spec, None, "full", extra_parent_columns=("patient_id",))
+        rows = models.staging_rows(landed, spec, ("patient_id",))
+        parts.append(_labels(rows))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _labels(rows: DataFrame) -> DataFrame:
+    return rows.select(*schemas.FACT.fieldNames(), "patient_id",
+                       content_name(F.col("content_slug")).alias("content_name"),
+                       content_description(F.col("content_slug")).alias("description"))
 
 
 def deidentify(labeled: DataFrame, secret: str) -> DataFrame:

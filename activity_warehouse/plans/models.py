@@ -48,8 +48,9 @@ def render_value(spec: Subtype) -> F.Column:
     return render_timestamp("value")
 
 
-def staging_rows(landing: DataFrame, spec: Subtype) -> DataFrame:
-    """Key, tag and render one landing table into the seven staging columns."""
+def staging_rows(landing: DataFrame, spec: Subtype, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Key, tag and render one landing table into the seven staging columns
+    (followed by any ``extra`` columns carried through from the landing rows)."""
     return landing.select(
         surrogate_key("app_result_id", "content_slug").alias("user_activity_key"),
         F.col("app_result_id").cast("long").alias("app_result_id"),
@@ -58,6 +59,7 @@ def staging_rows(landing: DataFrame, spec: Subtype) -> DataFrame:
         F.col("modified_time"),
         F.lit(spec.activity_type).alias("activity_type"),
         render_value(spec).alias("value"),
+        *extra,
     )
 
 
@@ -98,13 +100,23 @@ def fact_rows(staging: DataFrame) -> DataFrame:
     return staging.select(*schemas.FACT.fieldNames())
 
 
-def labeled(fact: DataFrame, dim: DataFrame) -> DataFrame:
+def labeled(fact: DataFrame, dim: DataFrame | None = None) -> DataFrame:
     """The fact with each row's content labels.
 
-    The dimension has one row per distinct slug, normally a handful, so it is
-    broadcast after its size is checked; a left join keeps every fact row, and
-    a NULL slug (which no equality matches) takes the Unknown labels.
+    With a stored dimension, the fact is joined to it: the dimension has one row
+    per distinct slug, normally a handful, so it is broadcast after its size is
+    checked; a left join keeps every fact row, and a NULL slug (which no
+    equality matches) takes the Unknown labels.
+
+    Without one, the labels are computed in place.  A dimension row is a pure
+    function of its slug and the dimension holds every slug of staging, hence
+    of the fact, so the result is the same while the plan avoids rebuilding the
+    dimension from staging.
     """
+    if dim is None:
+        return fact.select(*schemas.FACT.fieldNames(),
+                           content_name(F.col("content_slug")).alias("content_name"),
+                           content_description(F.col("content_slug")).alias("description"))
     d = small_side(dim.where(F.col("content_slug").isNotNull()))
     joined = fact.join(d, "content_slug", "left")
     return joined.select(

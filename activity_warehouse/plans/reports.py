@@ -114,10 +114,12 @@ def heart_rate_rolling_baseline(spark: SparkSession, source_dir: str) -> DataFra
     app = application_tables(spark, source_dir)
     parents = slug_readings(app["app_results"], "heart_rate").select("id", "patient_id", "created_time")
     r = valued_readings(parents, app["integer_app_results"], ("value",)).where(F.col("value").isNotNull())
-    r = r.withColumns({"_t": _micros("created_time"), "_day": F.to_date("created_time")})
-    anchors = r.withColumns({"_bucket": F.col("_day"), "_anchor": F.lit(True)})
-    context = r.withColumns({"_bucket": F.date_add(F.col("_day"), 1), "_anchor": F.lit(False)})
-    both = anchors.unionByName(context)
+    # One pass over the readings; explode emits the anchor copy (offset 0) and
+    # the context copy for the next day (offset 1).
+    both = (r.withColumns({"_t": _micros("created_time"),
+                           "_offset": F.explode(F.array(F.lit(0), F.lit(1)))})
+            .withColumns({"_bucket": F.date_add(F.to_date("created_time"), F.col("_offset")),
+                          "_anchor": F.col("_offset") == 0}))
     w = (Window.partitionBy("patient_id", "_bucket").orderBy("_t")
          .rangeBetween(-_DAY_MICROS, 0))
     out = both.withColumns({"window_readings": F.count(F.lit(1)).over(w),

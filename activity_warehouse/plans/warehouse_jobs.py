@@ -125,7 +125,7 @@ def labeled_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every reading, whatever its shape, with its rendered value and content label."""
     prepare_session(spark)
     m = full_model(application_tables(spark, source_dir))
-    return models.labeled(m[schemas.FACT_TABLE], m[schemas.DIMENSION_TABLE])
+    return models.labeled(m[schemas.FACT_TABLE])
 
 
 # ------------------------------------------------------------------ refresh
