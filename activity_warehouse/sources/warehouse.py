@@ -74,7 +74,7 @@ class Warehouse:
 
     # ------------------------------------------------------------------ reads
     def read(self, name: str, schema: T.StructType | None = None,
-             partitioned: bool = True) -> DataFrame | None:
+             partitioned: bool = True, keep_partition_column: bool = False) -> DataFrame | None:
         """The published table, or None when it was never written.
 
         With a schema, files written under an older, narrower schema read with
@@ -91,7 +91,7 @@ class Warehouse:
         else:
             reader = reader.option("mergeSchema", "true")
         df = reader.parquet(self.path(name))
-        if PARTITION_COLUMN in df.columns:
+        if PARTITION_COLUMN in df.columns and not keep_partition_column:
             df = df.drop(PARTITION_COLUMN)
         return df
 
@@ -202,7 +202,9 @@ class Warehouse:
         if target is None:
             self._publish_staged(name, path, full_replace=True)
             return n
-        target_p = with_partition_column(target)
+        # The day column comes from the folder names, so filters on it prune
+        # whole partitions instead of reading the table.
+        target_p = self.read(name, schema, keep_partition_column=True)
         batch_keys = staged_batch.select(*keys).distinct()
         if n <= BROADCAST_ROW_LIMIT:
             batch_keys = F.broadcast(batch_keys)
@@ -225,7 +227,8 @@ class Warehouse:
                     staged_batch.drop(PARTITION_COLUMN))
                 self.replace(name, self.checkpoint_batch(name, survivors))
                 return n
-        self._stage_and_publish(name, kept.unionByName(staged_batch), partitioned=True,
+        self._stage_and_publish(name, kept.unionByName(staged_batch, allowMissingColumns=True),
+                                partitioned=True,
                                 full_replace=False)
         return n
 
@@ -235,7 +238,7 @@ class Warehouse:
         target = self.read(name, schema)
         if target is None:
             return 0
-        target_p = with_partition_column(target)
+        target_p = self.read(name, schema, keep_partition_column=True)
         doomed = keys_df.select(*keys).distinct()
         per_day = target_p.join(doomed, keys, "left_semi").groupBy(PARTITION_COLUMN).count().collect()
         removed = sum(r["count"] for r in per_day)

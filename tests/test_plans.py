@@ -50,3 +50,18 @@ def test_no_python_udf_or_cartesian_product(spark, small_dir, job):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in text, bad
+
+
+def test_upsert_reads_only_the_batch_days(spark, scratch):
+    import datetime as dt
+
+    from activity_warehouse.sources.warehouse import Warehouse, _in_days
+
+    prepare_session(spark)
+    wh = Warehouse(spark, scratch + "/prune")
+    df = spark.createDataFrame([(i, dt.datetime(2025, 2, 1 + i % 20, 10), "v") for i in range(100)],
+                               "k long, created_time timestamp, v string")
+    wh.delete_insert("t", df, ["k"], None)
+    t = wh.read("t", df.schema, keep_partition_column=True)
+    text = plan_text(t.where(_in_days([dt.date(2025, 2, 3)])))
+    assert "PartitionFilters: [coalesce(created_date" in text
