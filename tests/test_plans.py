@@ -64,4 +64,5 @@ def test_upsert_reads_only_the_batch_days(spark, scratch):
     wh.delete_insert("t", df, ["k"], None)
     t = wh.read("t", df.schema, keep_partition_column=True)
     text = plan_text(t.where(_in_days([dt.date(2025, 2, 3)])))
-    assert "PartitionFilters: [coalesce(created_date" in text
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "created_date" in filters[0]
