@@ -142,3 +142,34 @@ def evolve_landing_value_types(spark: SparkSession, source_dir: str, root: str |
     wh.delete_insert("stg_integer_app_results", batch, ["app_result_id"], schema)
     wh.flush()
     return wh.read("stg_integer_app_results", schema)
+
+
+def corrections_audit(changes: DataFrame, slug: str = "stress_level") -> DataFrame:
+    """Per corrected reading: first recorded value, final corrected value, count and lag.
+
+    A correction is an update of the slug carrying an integer value (replays
+    once).  Everything is one aggregate per reading id, so no reading's history
+    is gathered in one place.
+    """
+    c = dedupe(changes.where(F.col("content_slug") == slug))
+    order = F.struct("modified_time", "change_id")
+    is_fix = (F.col("op") == "update") & F.col("payload.int_value").isNotNull()
+    per = c.groupBy("app_result_id").agg(
+        F.min_by(F.when(F.col("op") == "insert", F.col("payload.int_value")),
+                 F.when(F.col("op") == "insert", order)).alias("original_value"),
+        F.min(F.when(F.col("op") == "insert", F.col("modified_time"))).alias("_recorded"),
+        F.max_by(F.when(is_fix, F.col("payload.int_value")), F.when(is_fix, order)).alias("final_value"),
+        F.count_if(is_fix).alias("corrections"),
+        F.min(F.when(is_fix, F.col("modified_time"))).alias("_first_fix"))
+    lag = (F.unix_micros(F.col("_first_fix").cast("timestamp"))
+           - F.unix_micros(F.col("_recorded").cast("timestamp"))) / F.lit(3.6e9)
+    return per.where(F.col("corrections") > 0).select(
+        "app_result_id", "original_value", "final_value", "corrections",
+        lag.alias("first_correction_lag_hours"),
+        (~F.col("original_value").eqNullSafe(F.col("final_value"))).alias("value_changed"))
+
+
+def correction_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each corrected stress reading changed: first value, final value, corrections, lag."""
+    prepare_session(spark)
+    return corrections_audit(read_source(spark, source_dir, "result_changes"))
