@@ -1,9 +1,10 @@
 """Per-entity time-ordered operators that never gather one entity's whole history.
 
-Ordered work is partitioned by (entity, day).  What crosses midnight is carried
-by a small per-(entity, day) summary table, ordered per entity; that table has
-one row per active day, so even the entity that owns a tenth of all rows
-contributes only as many rows as it has days.
+Ordered work is partitioned by (entity, day) or (entity, hour).  What crosses a
+bucket boundary is carried by a small per-(entity, bucket) summary table,
+ordered per entity; that table has one row per active bucket, so even the
+entity that owns a tenth of all rows contributes only as many rows as it has
+active buckets.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ def sessionize(events: DataFrame, entity: str, time_col: str, gap_seconds: float
     is_start = F.when(F.col("_prev").isNull(), F.col("_opens")).otherwise(
         (F.col("_t") - F.col("_prev")) >= F.lit(gap_us))
     ev = ev.withColumn("_start", F.when(is_start, F.col("_t")))
-    running = Window.partitionBy(entity, "_day").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame, so readings tied in time all see a session start among them.
+    running = Window.partitionBy(entity, "_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
     ev = ev.withColumn("_in_day_start", F.max("_start").over(running))
     # Latest session start of each day, carried forward to days whose first
     # event continues a session that began earlier.
@@ -76,3 +78,50 @@ def exact_quantile_by_group(df: DataFrame, groups: list[str], value: str, q: flo
     cand = cand.withColumn("_pos", F.row_number().over(w)).join(below, groups)
     picked = cand.where(F.col("_pos") + F.col("_below") == F.greatest(F.col("_rank"), F.lit(1)))
     return picked.select(*groups, F.col(value).alias("quantile"))
+
+
+def trailing_window_stats(df: DataFrame, entity: str, time_col: str, value: str, span_us: int,
+                          bucket_us: int = 3_600_000_000) -> DataFrame:
+    """Count and mean of each row's entity values with time in [t - span, t] (ends inclusive).
+
+    Exact, and no task holds more than one (entity, bucket) of rows however
+    skewed the entities are.  With C(x) the count (and sum) of an entity's rows
+    at or before x, the frame is C(t) minus the rows strictly before t - span.
+    Both prefix values are the entity's totals of earlier buckets (a running
+    sum over a one-row-per-bucket table) plus a running sum inside the bucket.
+    The lower end is a query row placed in the bucket of t - span.
+
+    ``df`` must have a unique ``row_id``-like first column; returns that column,
+    ``window_rows`` and ``window_mean``.
+    """
+    key = df.columns[0]
+    t = F.unix_micros(F.col(time_col).cast("timestamp"))
+    base = df.select(key, entity, t.alias("_t"), F.col(value).cast("long").alias("_v"))
+    rows = base.select(key, entity, "_t", "_v", F.lit(1).alias("_kind"))
+    lows = base.select(key, entity, (F.col("_t") - F.lit(span_us)).alias("_t"),
+                       F.lit(None).cast("long").alias("_v"), F.lit(0).alias("_kind"))
+    both = rows.unionByName(lows).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)))
+    per_bucket = both.groupBy(entity, "_b").agg(F.sum("_kind").alias("_n"),
+                                                F.sum(F.coalesce("_v", F.lit(0))).alias("_s"))
+    before = Window.partitionBy(entity).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(entity, "_b",
+                                F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
+                                F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s0"))
+    j = both.join(carried, [entity, "_b"])
+    w = Window.partitionBy(entity, "_b").orderBy("_t")
+    le = w.rangeBetween(Window.unboundedPreceding, 0)
+    lt = w.rangeBetween(Window.unboundedPreceding, -1)
+    v = F.coalesce("_v", F.lit(0))
+    zero = F.lit(0)
+    j = j.select(key, "_kind",
+                 (F.col("_n0") + F.coalesce(F.when(F.col("_kind") == 1, F.sum("_kind").over(le))
+                                            .otherwise(F.sum("_kind").over(lt)), zero)).alias("_cn"),
+                 (F.col("_s0") + F.coalesce(F.when(F.col("_kind") == 1, F.sum(v).over(le))
+                                            .otherwise(F.sum(v).over(lt)), zero)).alias("_cs"))
+    out = j.groupBy(key).agg(
+        (F.sum(F.when(F.col("_kind") == 1, F.col("_cn")))
+         - F.sum(F.when(F.col("_kind") == 0, F.col("_cn")))).alias("window_rows"),
+        (F.sum(F.when(F.col("_kind") == 1, F.col("_cs")))
+         - F.sum(F.when(F.col("_kind") == 0, F.col("_cs")))).alias("_sum"))
+    return out.select(key, F.col("window_rows").cast("long"),
+                      (F.col("_sum") / F.col("window_rows")).cast("double").alias("window_mean"))

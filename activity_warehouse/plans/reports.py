@@ -15,6 +15,7 @@ from .. import schemas
 from ..functions.expressions import content_name, is_known_slug
 from ..operators.readings import slug_readings, valued_readings
 from ..operators.subtypes import extract_subtype, union_subtypes
+from ..operators.timeline import trailing_window_stats
 from ..session import prepare_session
 from ..sources.tables import application_tables, read_source
 from .warehouse_jobs import full_model
@@ -105,29 +106,21 @@ def stress_revision_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def heart_rate_rolling_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each heart-rate reading with the patient's trailing 24-hour mean (ends inclusive).
 
-    A window over each patient's whole history would put the hot patient on one
-    task.  Instead each reading is an anchor in its own (patient, day) bucket
-    and context in the next day's bucket; a bucket then holds at most two days,
-    which covers every 24-hour frame that ends inside it.
+    A window over each patient's history would put the patient who owns a
+    tenth of all readings on one task.  The frame sums are computed as prefix
+    sums over (patient, hour) buckets instead (see
+    :func:`~activity_warehouse.operators.timeline.trailing_window_stats`), so
+    every task holds at most one hour of one patient.
     """
     prepare_session(spark)
     app = application_tables(spark, source_dir)
     parents = slug_readings(app["app_results"], "heart_rate").select("id", "patient_id", "created_time")
     r = valued_readings(parents, app["integer_app_results"], ("value",)).where(F.col("value").isNotNull())
-    # One pass over the readings; explode emits the anchor copy (offset 0) and
-    # the context copy for the next day (offset 1).
-    both = (r.withColumns({"_t": _micros("created_time"),
-                           "_offset": F.explode(F.array(F.lit(0), F.lit(1)))})
-            .withColumns({"_bucket": F.date_add(F.to_date("created_time"), F.col("_offset")),
-                          "_anchor": F.col("_offset") == 0}))
-    w = (Window.partitionBy("patient_id", "_bucket").orderBy("_t")
-         .rangeBetween(-_DAY_MICROS, 0))
-    out = both.withColumns({"window_readings": F.count(F.lit(1)).over(w),
-                            "baseline_bpm": F.avg("value").over(w)})
-    return out.where("_anchor").select("app_result_id", "patient_id", "created_time",
-                                       F.col("value").cast("int").alias("value"),
-                                       F.col("window_readings").cast("long"),
-                                       F.col("baseline_bpm").cast("double"))
+    r = r.select("app_result_id", "patient_id", "created_time", "value")
+    stats = trailing_window_stats(r, "patient_id", "created_time", "value", _DAY_MICROS)
+    return r.join(stats, "app_result_id").select(
+        "app_result_id", "patient_id", "created_time", F.col("value").cast("int").alias("value"),
+        F.col("window_rows").alias("window_readings"), F.col("window_mean").alias("baseline_bpm"))
 
 
 def top_patients_by_readings(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
