@@ -18,38 +18,40 @@ def _micros(col: str) -> F.Column:
 
 
 def sessionize(events: DataFrame, entity: str, time_col: str, gap_seconds: float,
-               count_distinct_col: str) -> DataFrame:
+               count_distinct_col: str, bucket_us: int = 3_600_000_000) -> DataFrame:
     """Sessions of consecutive events less than ``gap_seconds`` apart.
 
     Returns (entity, session_start, session_end, readings) where readings counts
-    the distinct ``count_distinct_col`` values of the session.
+    the distinct ``count_distinct_col`` values of the session.  Ordered work runs
+    inside (entity, bucket) partitions (an hour by default).
     """
     gap_us = int(gap_seconds * 1_000_000)
-    ev = events.select(entity, time_col, count_distinct_col).withColumns(
-        {"_day": F.to_date(time_col), "_t": _micros(time_col)})
-    w_in = Window.partitionBy(entity, "_day").orderBy("_t")
+    ev = events.select(entity, time_col, count_distinct_col).withColumn("_t", _micros(time_col))
+    ev = ev.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_us)))
+    w_in = Window.partitionBy(entity, "_bucket").orderBy("_t")
     ev = ev.withColumn("_prev", F.lag("_t").over(w_in))
-    # First and last event of each (entity, day); the previous active day's last
-    # event decides whether the day's first event opens a session.
-    days = ev.groupBy(entity, "_day").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
-    w_day = Window.partitionBy(entity).orderBy("_day")
-    days = days.withColumn("_prev_last", F.lag("_last").over(w_day))
-    days = days.withColumn("_opens", F.col("_prev_last").isNull()
-                           | ((F.col("_first") - F.col("_prev_last")) >= F.lit(gap_us)))
-    ev = ev.join(days.select(entity, "_day", "_first", "_opens"), [entity, "_day"])
+    # First and last event of each (entity, bucket); the previous active bucket's
+    # last event decides whether the bucket's first event opens a session.
+    buckets = ev.groupBy(entity, "_bucket").agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    w_bucket = Window.partitionBy(entity).orderBy("_bucket")
+    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(w_bucket))
+    buckets = buckets.withColumn("_opens", F.col("_prev_last").isNull()
+                                 | ((F.col("_first") - F.col("_prev_last")) >= F.lit(gap_us)))
+    ev = ev.join(buckets.select(entity, "_bucket", "_first", "_opens"), [entity, "_bucket"])
     is_start = F.when(F.col("_prev").isNull(), F.col("_opens")).otherwise(
         (F.col("_t") - F.col("_prev")) >= F.lit(gap_us))
     ev = ev.withColumn("_start", F.when(is_start, F.col("_t")))
     # A range frame, so readings tied in time all see a session start among them.
-    running = Window.partitionBy(entity, "_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
-    ev = ev.withColumn("_in_day_start", F.max("_start").over(running))
-    # Latest session start of each day, carried forward to days whose first
+    running = (Window.partitionBy(entity, "_bucket").orderBy("_t")
+               .rangeBetween(Window.unboundedPreceding, 0))
+    ev = ev.withColumn("_in_bucket_start", F.max("_start").over(running))
+    # Latest session start of each bucket, carried forward to buckets whose first
     # event continues a session that began earlier.
-    day_last_start = ev.groupBy(entity, "_day").agg(F.max("_start").alias("_day_start"))
-    carry_w = Window.partitionBy(entity).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_last_start = day_last_start.withColumn("_carried", F.max("_day_start").over(carry_w))
-    ev = ev.join(day_last_start.select(entity, "_day", "_carried"), [entity, "_day"])
-    ev = ev.withColumn("_session", F.coalesce("_in_day_start", "_carried"))
+    bucket_last_start = ev.groupBy(entity, "_bucket").agg(F.max("_start").alias("_bucket_start"))
+    carry_w = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_last_start = bucket_last_start.withColumn("_carried", F.max("_bucket_start").over(carry_w))
+    ev = ev.join(bucket_last_start.select(entity, "_bucket", "_carried"), [entity, "_bucket"])
+    ev = ev.withColumn("_session", F.coalesce("_in_bucket_start", "_carried"))
     return (ev.groupBy(entity, "_session")
             .agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
                  F.count_distinct(count_distinct_col).alias("readings"))

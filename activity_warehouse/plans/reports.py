@@ -198,23 +198,23 @@ def decode_fact_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def heart_rate_gaps(spark: SparkSession, source_dir: str, gap_hours: float = 2.0) -> DataFrame:
     """Stretches longer than ``gap_hours`` with no heart-rate reading, per patient.
 
-    Consecutive distinct times are paired inside (patient, day) partitions; the
-    pairs that cross midnight come from a small per-(patient, day) table of
-    first and last times, ordered per patient.  No task sees a whole patient.
+    Consecutive distinct times are paired inside (patient, hour) partitions; the
+    pairs that cross an hour boundary come from a small per-(patient, hour) table
+    of first and last times, ordered per patient.  No task sees a whole patient.
     """
     prepare_session(spark)
     app = read_source(spark, source_dir, "app_results")
     times = (slug_readings(app, "heart_rate").select("patient_id", "created_time").distinct()
-             .withColumn("_day", F.to_date("created_time")))
+             .withColumn("_hour", F.floor(_micros("created_time") / F.lit(_MICROS_PER_HOUR))))
     gap_us = int(gap_hours * _MICROS_PER_HOUR)
-    w_in = Window.partitionBy("patient_id", "_day").orderBy("created_time")
+    w_in = Window.partitionBy("patient_id", "_hour").orderBy("created_time")
     inner = (times.withColumn("gap_start", F.lag("created_time").over(w_in))
              .select("patient_id", "gap_start", F.col("created_time").alias("gap_end"))
              .where(F.col("gap_start").isNotNull()))
-    days = times.groupBy("patient_id", "_day").agg(F.min("created_time").alias("_first"),
+    hours = times.groupBy("patient_id", "_hour").agg(F.min("created_time").alias("_first"),
                                                    F.max("created_time").alias("_last"))
-    w_day = Window.partitionBy("patient_id").orderBy("_day")
-    cross = (days.withColumn("gap_start", F.lag("_last").over(w_day))
+    w_hour = Window.partitionBy("patient_id").orderBy("_hour")
+    cross = (hours.withColumn("gap_start", F.lag("_last").over(w_hour))
              .select("patient_id", "gap_start", F.col("_first").alias("gap_end"))
              .where(F.col("gap_start").isNotNull()))
     pairs = inner.unionByName(cross)
