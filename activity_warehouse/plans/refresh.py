@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.evolution import enforce_contract
-from ..operators.incremental import high_water_mark, high_water_mark_by_group
+from ..functions.expressions import naive_literal
+from ..operators.incremental import high_water_mark, high_water_mark_by_group, micros_to_text
 from ..operators.joins import small_side
 from ..operators.quality import run_tests
 from ..sources.warehouse import Warehouse
 from . import models
 
+# Up to this many per-slug marks are turned into literal filters.
+LITERAL_MARKS_LIMIT = 1000
+
 
 @dataclass
 class TableResult:
@@ -93,21 +97,49 @@ def build_dimension(wh: Warehouse) -> int:
     return wh.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False).count()
 
 
-def fact_batch(staging: DataFrame, fact: DataFrame | None, lookback_seconds: float = 0.0) -> DataFrame:
+def fact_batch(staging: DataFrame, fact: DataFrame | None, lookback_seconds: float = 0.0,
+               staged_slugs: DataFrame | None = None) -> DataFrame:
     """Staging rows past their slug's mark in the fact (all rows of unseen slugs).
 
-    The marks are one row per slug; they are joined null-safely (a NULL slug
-    has its own mark) and broadcast after a size check.
+    The marks are one row per slug.  When there are few of them (checked), they
+    become literals: staging is read with ``modified_time`` after the smallest
+    mark, or a slug the fact has not seen yet, so Parquet statistics skip files
+    untouched since the last load.  The exact per-slug comparison is then a
+    null-safe join with the marks (a NULL slug has its own mark).
     """
     rows = models.fact_rows(staging)
     if fact is None:
         return rows
     marks = fact.groupBy("content_slug").agg(F.max("modified_time").alias("_mark"))
-    marks = small_side(marks.withColumnRenamed("content_slug", "_slug"))
-    joined = rows.join(marks, rows["content_slug"].eqNullSafe(marks["_slug"]), "left")
     bound = F.col("_mark")
     if lookback_seconds:
         bound = bound - F.make_dt_interval(secs=F.lit(float(lookback_seconds)))
+    # Collected as epoch microseconds: no time-zone conversion on the way through Python.
+    few = (marks.select("content_slug", F.unix_micros("_mark").alias("_m"))
+           .limit(LITERAL_MARKS_LIMIT + 1).collect())
+    if len(few) <= LITERAL_MARKS_LIMIT and few:
+        marked = [r["content_slug"] for r in few]
+        floor = min(r["_m"] for r in few)
+        floor_lit = naive_literal(micros_to_text(floor)).cast("timestamp")
+        if lookback_seconds:
+            floor_lit = floor_lit - F.make_dt_interval(secs=F.lit(float(lookback_seconds)))
+        pre = F.col("modified_time") > floor_lit
+        if staged_slugs is not None:
+            fresh = [r["content_slug"] for r in staged_slugs.collect() if r["content_slug"] not in marked]
+            known = [x for x in fresh if x is not None]
+            if known:
+                pre = pre | F.col("content_slug").isin(*known)
+            if None in fresh:
+                pre = pre | F.col("content_slug").isNull()
+        else:
+            pre = pre | ~F.coalesce(F.col("content_slug").isin(*[m for m in marked if m is not None]),
+                                    F.lit(False))
+        rows = rows.where(pre)
+        marks = F.broadcast(marks)
+    else:
+        marks = small_side(marks)
+    marks = marks.withColumnRenamed("content_slug", "_slug")
+    joined = rows.join(marks, rows["content_slug"].eqNullSafe(marks["_slug"]), "left")
     return joined.where(F.col("_mark").isNull() | (F.col("modified_time") > bound)).select(
         *schemas.FACT.fieldNames())
 
@@ -115,7 +147,11 @@ def fact_batch(staging: DataFrame, fact: DataFrame | None, lookback_seconds: flo
 def build_fact(wh: Warehouse, lookback_seconds: float = 0.0) -> int:
     staging = wh.read(schemas.STAGING_TABLE, schemas.STAGING)
     fact = wh.read(schemas.FACT_TABLE, schemas.FACT)
-    batch = fact_batch(staging, fact, lookback_seconds)
+    # The dimension holds exactly the slugs of staging, so it tells which slugs
+    # the fact has not seen without scanning staging.
+    dim = wh.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False)
+    slugs = dim.select("content_slug") if dim is not None else None
+    batch = fact_batch(staging, fact, lookback_seconds, slugs)
     return wh.delete_insert(schemas.FACT_TABLE, batch, ["user_activity_key"], schemas.FACT)
 
 

@@ -164,6 +164,10 @@ class Warehouse:
             # Adaptive rebalancing on the partition column: small days share a
             # task, a large day is split, so files come out near the advisory size.
             staged = staged.hint("rebalance", PARTITION_COLUMN)
+            if "modified_time" in staged.columns:
+                # Files sorted by the change cursor keep its min/max statistics
+                # tight, so later change filters skip most row groups.
+                staged = staged.sortWithinPartitions(PARTITION_COLUMN, "modified_time")
         writer = staged.write.mode("overwrite")
         if partitioned:
             mode = "static" if full_replace else "dynamic"
