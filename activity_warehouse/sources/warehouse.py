@@ -22,6 +22,7 @@ days it touches.
 
 from __future__ import annotations
 
+import time
 import uuid
 from datetime import date
 
@@ -41,6 +42,9 @@ _JOURNAL_SCHEMA = T.StructType([
     T.StructField("staged_path", T.StringType()),
     T.StructField("partitioned", T.BooleanType()),
     T.StructField("full_replace", T.BooleanType()),
+    # Order of the entries: files appended to the journal are read back in no
+    # particular order, and replays must run oldest first.
+    T.StructField("seq", T.LongType()),
 ])
 
 
@@ -58,7 +62,7 @@ class Warehouse:
         self.fault_hook = fault_hook
         # The journal is small (one row per publish step) and this instance is
         # its only writer, so it is read once and then kept in step in memory.
-        self._entries = [r.asDict() for r in self._journal().collect()]
+        self._entries = sorted((r.asDict() for r in self._journal().collect()), key=lambda e: e["seq"])
         self._unwritten: list[tuple] = []
 
     # ------------------------------------------------------------------ paths
@@ -113,7 +117,8 @@ class Warehouse:
         replays that latest publish once more, which rewrites the same
         partitions with the same rows and so changes nothing.
         """
-        row = (name, load_id, state, staged_path, partitioned, full_replace)
+        last = self._entries[-1]["seq"] if self._entries else 0
+        row = (name, load_id, state, staged_path, partitioned, full_replace, max(time.time_ns(), last + 1))
         self._entries.append(dict(zip(_JOURNAL_SCHEMA.fieldNames(), row)))
         self._unwritten.append(row)
         if state != "published":
@@ -145,6 +150,7 @@ class Warehouse:
             self._publish(entry["table_name"], entry["load_id"], entry["staged_path"],
                           entry["partitioned"], entry["full_replace"])
             repaired.append(entry["table_name"])
+        self.flush()
         return repaired
 
     # ----------------------------------------------------------------- writes
