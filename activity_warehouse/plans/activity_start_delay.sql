@@ -1,3 +1,4 @@
+-- Per day: recorded activity starts, mean recording delay, future and epoch start times, over the source tables registered as views under their names.
 WITH r AS (
   SELECT a.created_time, c.value
     FROM app_results a

@@ -1,3 +1,4 @@
+-- Primary-key, not-null and 255-character breaches of the application tables, over the source tables registered as views under their names.
 SELECT 'app_results' AS table_name, id, 'id' AS column_name, 'not_null' AS rule, CAST(1 AS BIGINT) AS occurrences FROM app_results WHERE id IS NULL
 UNION ALL
 SELECT 'app_results' AS table_name, id, 'polymorphic_type' AS column_name, 'not_null' AS rule, CAST(1 AS BIGINT) AS occurrences FROM app_results WHERE polymorphic_type IS NULL

@@ -1,3 +1,4 @@
+-- Apply stress corrections to integer children and move their parents' modified_time, over the source tables registered as views under their names.
 SELECT c.id, c.app_result_id,
        CAST(CASE WHEN k.corr_time IS NOT NULL THEN k.new_value ELSE c.value END AS INTEGER) AS value,
        CASE WHEN k.corr_time IS NOT NULL THEN greatest(p.modified_time, k.corr_time) ELSE p.modified_time END AS modified_time

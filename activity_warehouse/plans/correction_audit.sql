@@ -1,3 +1,4 @@
+-- How each corrected stress reading changed: first value, final value, corrections, lag, over the source tables registered as views under their names.
 WITH c AS (SELECT DISTINCT ON (change_id) * FROM result_changes WHERE content_slug = 'stress_level' ORDER BY change_id),
 ins AS (SELECT app_result_id, payload.int_value AS original_value, modified_time AS recorded FROM c WHERE op = 'insert'
         QUALIFY row_number() OVER (PARTITION BY app_result_id ORDER BY modified_time, change_id) = 1),

@@ -1,3 +1,4 @@
+-- Readings and distinct active patients per UTC day and content label, over the source tables registered as views under their names.
 WITH r AS (
   SELECT i.app_result_id, i.content_slug, i.created_time FROM (SELECT c.app_result_id, p.content_slug, p.created_time, p.modified_time, c.value
   FROM (SELECT *, row_number() OVER (PARTITION BY app_result_id ORDER BY id DESC) AS rn

@@ -1,3 +1,4 @@
+-- The fact's text values decoded back into numbers and times, over the source tables registered as views under their names.
 WITH landed AS (
   SELECT app_result_id, content_slug, created_time, modified_time, 'integer' AS activity_type,
          CAST(CAST(value AS BIGINT) AS VARCHAR) AS value

@@ -1,3 +1,4 @@
+-- Land integer readings whose value sometimes arrives as text, over the source tables registered as views under their names.
 WITH c AS (SELECT * FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_result_id
             ORDER BY modified_time DESC, change_id DESC) AS vn FROM (SELECT * FROM result_changes WHERE polymorphic_type = 'IntegerAppResult')) WHERE vn = 1) x WHERE op <> 'delete'),
 v AS (SELECT *, payload.int_value AS iv, payload.text_value AS tv,

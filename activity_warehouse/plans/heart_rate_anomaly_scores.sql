@@ -1,3 +1,4 @@
+-- Later heart-rate readings scored against each patient's early baseline, over the source tables registered as views under their names.
 WITH v AS (SELECT a.id AS app_result_id, a.patient_id, a.created_time, v.value
     FROM app_results a JOIN (SELECT app_result_id, value FROM (SELECT *, row_number() OVER (PARTITION BY app_result_id ORDER BY id DESC) AS rn
                                       FROM integer_app_results) WHERE rn = 1) v ON v.app_result_id = a.id

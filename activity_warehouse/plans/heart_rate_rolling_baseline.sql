@@ -1,3 +1,4 @@
+-- Each heart-rate reading with the patient's trailing 24-hour mean (ends inclusive), over the source tables registered as views under their names.
 SELECT app_result_id, patient_id, created_time, CAST(value AS INTEGER) AS value,
        CAST(count(*) OVER w AS BIGINT) AS window_readings, avg(value) OVER w AS baseline_bpm
   FROM (SELECT a.id AS app_result_id, a.patient_id, a.created_time, v.value

@@ -1,3 +1,4 @@
+-- Rows each landing batch carries for one mark (None: a first load), not table totals, over the source tables registered as views under their names.
 SELECT 'stg_integer_app_results' AS table_name, CAST(count(*) AS BIGINT) AS batch_rows
   FROM (SELECT c.app_result_id, p.content_slug, p.created_time, p.modified_time, c.value
   FROM (SELECT *, row_number() OVER (PARTITION BY app_result_id ORDER BY id DESC) AS rn

@@ -1,3 +1,4 @@
+-- Per partner: grants in force at ``at``, patients covered, readings exposed, over the source tables registered as views under their names.
 WITH g AS (SELECT * FROM (SELECT DISTINCT ON (grant_id) * FROM access_grants
      WHERE valid_from <= TIMESTAMP '2025-03-01 00:00:00' AND (valid_to IS NULL OR TIMESTAMP '2025-03-01 00:00:00' < valid_to)
        AND (valid_to IS NULL OR valid_to >= valid_from) ORDER BY grant_id) x),

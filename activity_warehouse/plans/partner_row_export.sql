@@ -1,3 +1,4 @@
+-- Write, into the partner's own folder, the rows its grants entitle it to at ``at``, over the source tables registered as views under their names.
 WITH landed AS (
   SELECT app_result_id, content_slug, created_time, modified_time, 'integer' AS activity_type,
          CAST(CAST(value AS BIGINT) AS VARCHAR) AS value

@@ -1,3 +1,4 @@
+-- Per patient and day: readings, heart-rate mean and extremes, steps, peak stress, over the source tables registered as views under their names.
 SELECT a.patient_id, CAST(a.created_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
        avg(CASE WHEN a.content_slug = 'heart_rate' THEN v.value END) AS avg_heart_rate,
        CAST(min(CASE WHEN a.content_slug = 'heart_rate' THEN v.value END) AS INTEGER) AS min_heart_rate,

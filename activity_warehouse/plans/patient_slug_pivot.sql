@@ -1,3 +1,4 @@
+-- Per patient, readings of each known slug (exact match) and of everything else, over the source tables registered as views under their names.
 SELECT patient_id,
        CAST(count_if(content_slug = 'heart_rate') AS BIGINT) AS heart_rate,
        CAST(count_if(content_slug = 'steps') AS BIGINT) AS steps,

@@ -1,3 +1,4 @@
+-- Write rows that break the source constraints to a quarantine (with reasons), over the source tables registered as views under their names.
 SELECT DISTINCT * FROM (
 SELECT 'app_results' AS table_name, id, 'null_column' AS reason, 'polymorphic_type' AS column_name FROM app_results WHERE polymorphic_type IS NULL
 UNION ALL

@@ -1,3 +1,4 @@
+-- Validity-interval history of every reading, one row per version, over the source tables registered as views under their names.
 WITH v AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_result_id, modified_time ORDER BY change_id DESC) AS rn
                    FROM result_changes WHERE op <> 'delete') WHERE rn = 1

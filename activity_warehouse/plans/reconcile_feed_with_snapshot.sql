@@ -1,3 +1,4 @@
+-- Readings on which the change feed and the application snapshot disagree, over the source tables registered as views under their names.
 WITH f AS (SELECT *, CASE WHEN polymorphic_type = 'IntegerAppResult' THEN CAST(payload.int_value AS VARCHAR)
             WHEN polymorphic_type = 'DateTimeAppResult' THEN CAST(payload.ts_value AS VARCHAR) || '+00'
             WHEN polymorphic_type = 'RangeAppResult'

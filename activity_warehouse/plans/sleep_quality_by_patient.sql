@@ -1,3 +1,4 @@
+-- Per patient: reported sleep ranges, their means, exact and reversed shares, over the source tables registered as views under their names.
 WITH r AS (
   SELECT a.patient_id, c.from_value, c.to_value
     FROM app_results a

@@ -1,3 +1,4 @@
+-- Readings that have carried more than one slug over their history, over the source tables registered as views under their names.
 WITH s AS (
   SELECT app_result_id,
          list_sort(list(DISTINCT content_slug) FILTER (WHERE content_slug IS NOT NULL), 'ASC', 'NULLS LAST')

@@ -1,3 +1,4 @@
+-- Per creation day: stress readings, how many were revised, mean lag, feed updates, over the source tables registered as views under their names.
 WITH s AS (SELECT id, created_time, modified_time FROM app_results WHERE content_slug = 'stress_level'),
 u AS (SELECT app_result_id, count(*) AS updates
         FROM (SELECT DISTINCT change_id, app_result_id FROM result_changes WHERE op = 'update') GROUP BY 1)

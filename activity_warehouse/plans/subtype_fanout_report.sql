@@ -1,3 +1,4 @@
+-- Readings that have more than one child row, over the source tables registered as views under their names.
 SELECT k.app_result_id, CAST(count(*) AS BIGINT) AS child_count,
        CAST(count(DISTINCT k.child_table) AS INTEGER) AS tables_used,
        max(CASE WHEN k.child_table = CASE p.polymorphic_type WHEN 'IntegerAppResult' THEN 'integer_app_results'

@@ -1,3 +1,4 @@
+-- Parent readings that none of the three extracts will ever pick up, over the source tables registered as views under their names.
 SELECT p.id, p.polymorphic_type, p.content_slug,
        CASE WHEN CASE p.polymorphic_type WHEN 'IntegerAppResult' THEN 'integer_app_results'
                                 WHEN 'RangeAppResult' THEN 'range_app_results'

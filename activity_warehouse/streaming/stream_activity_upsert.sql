@@ -1,3 +1,4 @@
+-- The activity fact kept current from the feed; the newest version wins per key, over the source tables registered as views under their names.
 WITH c AS (
   SELECT *, md5(coalesce(CAST(app_result_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' || coalesce(content_slug, '_dbt_utils_surrogate_key_null_')) AS user_activity_key, CASE WHEN polymorphic_type = 'IntegerAppResult' THEN CAST(payload.int_value AS VARCHAR)
             WHEN polymorphic_type = 'DateTimeAppResult' THEN CAST(payload.ts_value AS VARCHAR) || '+00'

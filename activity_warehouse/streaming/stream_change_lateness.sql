@@ -1,3 +1,4 @@
+-- How late changes reach the feed, per day and operation, over the source tables registered as views under their names.
 WITH l AS (SELECT CAST(modified_time AS DATE) AS day, op, epoch_us(arrived_time) - epoch_us(modified_time) AS lat
              FROM (SELECT DISTINCT ON (change_id) * FROM result_changes ORDER BY change_id) f),
 r AS (SELECT *, row_number() OVER (PARTITION BY day, op ORDER BY lat) AS pos, count(*) OVER (PARTITION BY day, op) AS n FROM l)

@@ -1,3 +1,4 @@
+-- Per patient and slug, the most recent live reading and its value, over the source tables registered as views under their names.
 WITH cur AS (SELECT * FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_result_id
             ORDER BY modified_time DESC, change_id DESC) AS vn FROM result_changes) WHERE vn = 1) x
               WHERE op <> 'delete' AND patient_id IS NOT NULL AND content_slug IS NOT NULL)

@@ -1,3 +1,4 @@
+-- Wear sessions per patient: recorded readings separated by gaps of inactivity, over the source tables registered as views under their names.
 WITH e AS (SELECT patient_id, app_result_id, created_time FROM (SELECT DISTINCT ON (change_id) * FROM result_changes ORDER BY change_id) f
              WHERE op = 'insert' AND patient_id IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(created_time) OVER w IS NULL

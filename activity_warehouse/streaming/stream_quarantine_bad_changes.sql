@@ -1,3 +1,4 @@
+-- Route unloadable feed rows to a quarantine with a reason; pass the rest on, over the source tables registered as views under their names.
 SELECT change_id, app_result_id, reason FROM (
   SELECT change_id, app_result_id,
          CASE WHEN content_slug IS NULL OR trim(content_slug) = '' THEN 'null_slug'
