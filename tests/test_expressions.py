@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from activity_warehouse.functions import expressions as X
 from activity_warehouse.plans import models
