@@ -57,6 +57,7 @@ def run_tests(tables: dict[str, DataFrame], tests: list[Test],
     by_table: dict[str, list[Test]] = {}
     for t in tests:
         by_table.setdefault(t.table_name, []).append(t)
+    _key_tests_together(tables, by_table, out, row_counts)
     for name, ts in by_table.items():
         df = tables.get(name)
         if df is None:
@@ -99,6 +100,41 @@ def run_tests(tables: dict[str, DataFrame], tests: list[Test],
     return out
 
 
+def _key_tests_together(tables: dict[str, DataFrame], by_table: dict[str, list[Test]], out: list,
+                        row_counts: dict | None) -> None:
+    """Tables tested only for a NULL-free, unique key column (the landing layer):
+    all of them in one job over a union of their keys.  Handled tables are
+    removed from ``by_table``."""
+    group = {}
+    for name, ts in by_table.items():
+        kinds = sorted(t.test_name for t in ts)
+        cols = {t.column_name for t in ts}
+        df = tables.get(name)
+        if df is not None and kinds == ["not_null", "unique"] and len(cols) == 1:
+            group[name] = (ts, cols.pop())
+    types = {tables[n].schema[c].dataType for n, (_, c) in group.items()}
+    if len(group) < 2 or len(types) != 1:
+        return
+    keys = None
+    for name, (_, col) in group.items():
+        part = tables[name].select(F.lit(name).alias("_t"), F.col(col).alias("_k"))
+        keys = part if keys is None else keys.unionByName(part)
+    stats = (keys.groupBy("_t", "_k").count()
+             .groupBy("_t").agg(F.sum("count").alias("rows"),
+                                F.sum(F.when(F.col("_k").isNull(), F.col("count"))).alias("nulls"),
+                                F.count_if(F.col("_k").isNotNull() & (F.col("count") > 1)).alias("dups"))
+             .collect())
+    found = {r["_t"]: r for r in stats}
+    for name, (ts, _) in group.items():
+        r = found.get(name)
+        for t in ts:
+            n = 0 if r is None else int((r["nulls"] if t.test_name == "not_null" else r["dups"]) or 0)
+            out.append((t, n))
+        if row_counts is not None:
+            row_counts[name] = 0 if r is None else int(r["rows"] or 0)
+        del by_table[name]
+
+
 def test_report(results: list[tuple[Test, int]], spark) -> DataFrame:
     rows = [(t.table_name, t.test_name, t.column_name, int(n), n == 0) for t, n in results]
     schema = "table_name string, test_name string, column_name string, failures bigint, passed boolean"
