@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .cluster import read_table, ship_package
+from .filters import bitmap, likely
 from .words import ngrams, slices, words
 
 NGRAM, PART, SEEDS = 4, 128, 10
@@ -27,7 +28,6 @@ NGRAM, PART, SEEDS = 4, 128, 10
 REACH = PART + PART // 4
 MISMATCH, GAP = 0.5, 0.5
 LEAST_SCORE = 0.5
-BITMAP_BITS = 24
 
 
 def item_parts(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -52,23 +52,6 @@ def item_parts(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
         cut, "item_id long, part int, words binary, grams array<struct<gram:long,place:int>>")
 
 
-def bitmap(grams: DataFrame) -> np.ndarray:
-    """A bitmap of column gram.  Its size is the same for any number of rows."""
-    slot = F.shiftrightunsigned("gram", 64 - BITMAP_BITS)
-    rows = grams.select(F.shiftright(slot, 6).alias("at"), F.expr(
-        f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - BITMAP_BITS}) & 63 as int))").alias("bit")).groupBy(
-        "at").agg(F.bit_or("bit").alias("bits")).collect()
-    out = np.zeros(1 << BITMAP_BITS - 6, np.int64)
-    for row in rows:
-        out[row["at"]] = row["bits"]
-    return out.view(np.uint64)
-
-
-def _likely(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    slot = hashes >> np.uint64(64 - BITMAP_BITS)
-    return np.flatnonzero((bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1))
-
-
 def rare_seeds(texts: DataFrame, parts: DataFrame) -> DataFrame:
     """For each stretch of each part, its n-gram with the fewest uses in column text."""
     grams = parts.select("item_id", "part", F.explode("grams").alias("g")).select("item_id", "part", "g.*")
@@ -77,7 +60,7 @@ def rare_seeds(texts: DataFrame, parts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             hashes, _ = ngrams(words(batch.column("text")), NGRAM)
-            values, counts = np.unique(hashes[_likely(hashes, shared.value)], return_counts=True)
+            values, counts = np.unique(hashes[likely(hashes, shared.value)], return_counts=True)
             yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], names=["gram", "uses"])
 
     uses = texts.mapInArrow(count, "gram long, uses long").groupBy("gram").agg(F.sum("uses").alias("uses"))
@@ -127,7 +110,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = LEAST_SCOR
         for batch in slices(batches):
             found = words(batch.column("text"))
             hashes, first = ngrams(found, NGRAM)
-            hit = _likely(hashes, shared.value)
+            hit = likely(hashes, shared.value)
             at, short = first[hit], found.hashes.astype(np.uint32)
             rows = found.rows[at]
             begin = np.searchsorted(found.rows, rows)
