@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     follows the number of edges, whatever the shape or size of the components.
     """
     use_checkpoints(edges.sparkSession)
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

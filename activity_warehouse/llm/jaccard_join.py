@@ -178,17 +178,23 @@ def link_block(block: pd.DataFrame) -> pd.DataFrame:
     share = block["share"].to_numpy()
     apart = component[:, None] != component
     candidates = apart & (_overlaps(block["prefix"].tolist()) >= np.minimum(share[:, None], share))
-    own = np.flatnonzero(candidates.any(axis=1))
+    node, size, tokens = block["node"].tolist(), block["size"].to_numpy(), block["tokens"].tolist()
+    pairs = np.argwhere(np.triu(candidates))
+    own = np.unique(pairs)
+    if len(pairs) > 4 * len(own):  # many candidates for each set: count what all share at once
+        shared = _overlaps([tokens[i] for i in own])
+        both = size[own][:, None] + size[own]
+        linked = np.zeros_like(candidates)
+        linked[np.ix_(own, own)] = OF * shared >= SHARE * (both - shared)
+        pairs = np.argwhere(np.triu(candidates & linked))
     links = []
-    if len(own):
-        size = block["size"].to_numpy()[own]
-        shared = _overlaps(block["tokens"].iloc[own].tolist())
-        linked = candidates[np.ix_(own, own)] & (OF * shared >= SHARE * (size[:, None] + size - shared))
-        for i, j in np.argwhere(np.triu(linked)):
-            a, b = component[own[i]], component[own[j]]
-            if a != b:
+    for i, j in pairs.tolist():
+        a, b = component[i], component[j]
+        if a != b:
+            shared = len(np.intersect1d(tokens[i], tokens[j], assume_unique=True))
+            if OF * shared >= SHARE * (size[i] + size[j] - shared):
                 component[component == b] = a
-                links.append((block["node"].iloc[own[i]], block["node"].iloc[own[j]]))
+                links.append((node[i], node[j]))
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
@@ -209,12 +215,17 @@ def similar_links(sets: DataFrame) -> DataFrame:
     lists = members.select("node", "component", F.explode("prefix").alias("gram"))
     open_lists = lists.groupBy("gram").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length")).where(
-        "low <> high").select("gram", F.ceil(F.col("length") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    blocks = lists.join(open_lists, "gram").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "node", "gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    more = blocks.join(members, "node").groupBy("gram", "i", "j").applyInPandas(link_block, "a long, b long")
+        "low <> high").select("gram", "length").checkpoint()
+    # Short lists share blocks; long ones are cut into blocks, each compared with each.
+    long_list = F.col("length") > BLOCK // 2
+    rows = open_lists.agg(F.sum(F.when(~long_list, F.col("length")))).first()[0] or 0
+    key = F.when(long_list, F.col("gram")).otherwise(F.pmod(F.xxhash64("gram"), F.lit(2 * rows // BLOCK + 1)))
+    cuts = F.when(long_list, F.ceil(F.col("length") / BLOCK)).otherwise(1).cast("int")
+    own = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
+    blocks = lists.join(open_lists, "gram").select("node", key.alias("key"), cuts.alias("cuts")).distinct().withColumn(
+        "own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
+        "node", "key", "cuts", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    more = blocks.join(members, "node").groupBy("key", "cuts", "i", "j").applyInPandas(link_block, "a long, b long")
     return links.unionByName(more)
 
 

@@ -252,9 +252,13 @@ def encode_documents(documents: DataFrame, model_file: str, id_col: str = "doc_i
         encode, "doc_id long, ids string, n_tokens long, decoded string")
 
 
-def piece_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def default_model() -> str:
+    """The model in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_digests(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    encoded = encode_documents(read_table(spark, source_dir, "documents"), os.path.join(folder, "piece_bpe_32k.model"))
+    encoded = encode_documents(read_table(spark, source_dir, "documents"), model_file or default_model())
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -2,7 +2,7 @@
 and words and word n-grams hashed with array operations instead of per-word Python.
 
 Words are the maximal runs of bytes other than ASCII white space (space, tab to
-carriage return).  Hashes ignore the case of A-Z.
+carriage return).
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]
+_BYTE_ANY_CASE = _BYTE.copy()
+_BYTE_ANY_CASE[65:91] = _BYTE[97:123]
 _GRAM = np.random.default_rng(12).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -73,8 +74,8 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def words(texts: pa.Array) -> Words:
-    """Hash every word of a batch of texts."""
+def words(texts: pa.Array, any_case: bool = True) -> Words:
+    """Hash every word of a batch of texts, by default alike for either case of A-Z."""
     data, at = utf8_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -87,7 +88,7 @@ def words(texts: pa.Array) -> Words:
     after[filled[1:] - 1] = True
     starts, ends = np.flatnonzero(~space & before), np.flatnonzero(~space & after) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _power("up", len(data)), out=sums[1:])
+    np.cumsum((_BYTE_ANY_CASE if any_case else _BYTE)[data] * _power("up", len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power("down", len(data))[starts])
     rows = np.searchsorted(at, starts, side="right") - 1
     return Words(hashes, rows, starts - at[rows], ends - at[rows])
