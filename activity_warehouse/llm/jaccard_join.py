@@ -35,7 +35,7 @@ NGRAM = 5
 #: Similarity of at least 80 / 100, kept as whole numbers so that ties are exact.
 SHARE, OF = 80, 100
 #: One more token to share for every so many of a document's, in hash order.
-EXTRA = 16
+EXTRA = 4
 #: Candidates that a document may expect before its prefix grows by a token for each doubling.
 COST = 64
 BLOCK = 1024
