@@ -102,7 +102,7 @@ def instant_literal(text: str) -> Column:
 
 def digits_only(c: str | Column) -> Column:
     """True when the text is an optional minus sign followed by ASCII digits only."""
-    return F.coalesce(_col(c).rlike(r"^-?[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^-?[0-9]+\z"), F.lit(False))
 
 
 def stamp_lineage(df, load_id: str, keys: list[str]):

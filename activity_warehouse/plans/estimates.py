@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import naive_literal
-from ..operators.joins import small_side
 from ..operators.readings import slug_readings, valued_readings
 from ..session import prepare_session
 from ..sources.tables import application_tables, read_source
@@ -70,7 +69,7 @@ def anomaly_scores(values: DataFrame, cut: str = TRAINING_CUT, min_training: int
              .agg(F.count(F.lit(1)).alias("_n"), F.avg("value").alias("_mean"),
                   F.stddev_pop("value").alias("_sd"))
              .where((F.col("_n") >= min_training) & (F.col("_sd") > 0)))
-    scored = values.where(F.col("created_time") >= t).join(small_side(model), "patient_id")
+    scored = values.where(F.col("created_time") >= t).join(model, "patient_id")
     z = (F.col("value") - F.col("_mean")) / F.col("_sd")
     return scored.select("app_result_id", "patient_id", F.col("value").cast("int").alias("value"),
                          z.alias("z_score"), (F.abs(z) > F.lit(threshold)).alias("is_anomaly"))

@@ -10,7 +10,6 @@ from ..functions.expressions import (as_instant, render_integer, render_payload,
                                      render_timestamp)
 from ..operators.evolution import coerce_with_side_column
 from ..operators.feed import dedupe, latest_versions, live_state, version_history
-from ..operators.joins import small_side
 from ..session import prepare_session, warehouse_root
 from ..sources.tables import application_tables, read_source
 from ..sources.warehouse import Warehouse
@@ -47,7 +46,7 @@ def late_change_losses(changes: DataFrame, lookback_seconds: float = 0.0) -> Dat
     per_day = c.groupBy("polymorphic_type", "_day").agg(F.max("modified_time").alias("_max"))
     w = (Window.partitionBy("polymorphic_type").orderBy("_day")
          .rowsBetween(Window.unboundedPreceding, -1))
-    marks = small_side(per_day.withColumn("_mark", F.max("_max").over(w)).drop("_max")
+    marks = (per_day.withColumn("_mark", F.max("_max").over(w)).drop("_max")
                        .where(F.col("_mark").isNotNull()))
     bound = F.col("_mark")
     if lookback_seconds:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.expressions import (content_description, content_name, naive_literal,
                                      render_timestamp)
-from ..operators.joins import small_side
 from ..session import prepare_session, warehouse_root
 from ..sources.tables import application_tables, read_source
 from . import models
@@ -112,11 +111,10 @@ def covered_rows(rows: DataFrame, grants: DataFrame, partner_cols=()) -> DataFra
     (patient, slug) pairs for the others, so no row is matched twice.
     """
     keys = list(partner_cols) + ["patient_id"]
-    all_slugs = small_side(grants.where(F.col("content_slugs").isNull()).select(*keys).distinct())
+    all_slugs = grants.where(F.col("content_slugs").isNull()).select(*keys).distinct()
     pairs = (grants.where(F.col("content_slugs").isNotNull())
              .select(*keys, F.explode("content_slugs").alias("content_slug")).distinct()
              .join(all_slugs, keys, "left_anti"))
-    pairs = small_side(pairs)
     if partner_cols:
         a = rows.join(all_slugs, "patient_id")
         b = rows.join(pairs, ["patient_id", "content_slug"])

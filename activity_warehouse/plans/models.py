@@ -14,7 +14,6 @@ from .. import schemas
 from ..functions.expressions import (content_description, content_name, render_integer,
                                      render_range, render_timestamp, stamp_lineage, surrogate_key)
 from ..operators.incremental import changed_since_by_group
-from ..operators.joins import small_side
 from ..operators.subtypes import extract_subtype, union_subtypes
 from ..schemas import Subtype
 
@@ -117,7 +116,7 @@ def labeled(fact: DataFrame, dim: DataFrame | None = None) -> DataFrame:
         return fact.select(*schemas.FACT.fieldNames(),
                            content_name(F.col("content_slug")).alias("content_name"),
                            content_description(F.col("content_slug")).alias("description"))
-    d = small_side(dim.where(F.col("content_slug").isNotNull()))
+    d = (dim.where(F.col("content_slug").isNotNull()))
     joined = fact.join(d, "content_slug", "left")
     return joined.select(
         *schemas.FACT.fieldNames(),

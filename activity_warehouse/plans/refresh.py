@@ -19,7 +19,6 @@ from .. import schemas
 from ..operators.evolution import enforce_contract
 from ..functions.expressions import naive_literal
 from ..operators.incremental import high_water_mark, high_water_mark_by_group, micros_to_text
-from ..operators.joins import small_side
 from ..operators.quality import run_tests
 from ..sources.warehouse import Warehouse
 from . import models
@@ -136,8 +135,6 @@ def fact_batch(staging: DataFrame, fact: DataFrame | None, lookback_seconds: flo
                                     F.lit(False))
         rows = rows.where(pre)
         marks = F.broadcast(marks)
-    else:
-        marks = small_side(marks)
     marks = marks.withColumnRenamed("content_slug", "_slug")
     joined = rows.join(marks, rows["content_slug"].eqNullSafe(marks["_slug"]), "left")
     return joined.where(F.col("_mark").isNull() | (F.col("modified_time") > bound)).select(

@@ -181,8 +181,8 @@ def decode_values(fact: DataFrame) -> DataFrame:
     return fact.select(
         "user_activity_key", "content_slug",
         F.when(is_int, v.try_cast("bigint")).alias("int_value"),
-        F.when(slug == "sleep_quality", parts.getItem(0).try_cast("bigint")).alias("from_value"),
-        F.when(slug == "sleep_quality", parts.getItem(1).try_cast("bigint")).alias("to_value"),
+        F.when(slug == "sleep_quality", F.get(parts, F.lit(0)).try_cast("bigint")).alias("from_value"),
+        F.when(slug == "sleep_quality", F.get(parts, F.lit(1)).try_cast("bigint")).alias("to_value"),
         F.when(slug == "activity_start", ts_text.try_cast("timestamp_ntz").cast("timestamp"))
         .alias("ts_value"),
     )

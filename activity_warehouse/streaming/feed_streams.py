@@ -30,11 +30,12 @@ FEED_FILE = "result_changes.parquet"
 
 def feed_stream(spark: SparkSession, feed_dir: str, file_pattern: str = FEED_FILE,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change feed folder as a stream (files matching ``file_pattern``)."""
-    reader = spark.readStream.schema(schemas.RESULT_CHANGES).option("pathGlobFilter", file_pattern)
+    """The change feed as a stream: the files in ``feed_dir`` that match ``file_pattern``, and the
+    part files in folders that do."""
+    reader = spark.readStream.schema(schemas.RESULT_CHANGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(feed_dir)
+    return reader.parquet(f"{feed_dir.rstrip('/')}/{{{file_pattern}}}")  # braces: a pattern matches files, too
 
 
 def drain(stream: DataFrame, process, checkpoint: str) -> None:
