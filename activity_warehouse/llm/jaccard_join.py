@@ -5,7 +5,8 @@ common order of the tokens; the longer the starts (prefixes) compared, the more
 must share.  The join uses this twice:
 
 1. In hash order, a document whose prefix holds too few tokens that occur elsewhere can
-   have no partner.  This needs only counts of prefix tokens, and leaves few documents.
+   have no partner.  This needs only counts of prefix tokens; counts of all tokens of the
+   documents left then leave fewer still.
 2. In order of frequency, rarest first, documents that share a prefix token are candidates.
    A document whose prefix would meet many others gets a longer one, and must then share
    more of it before the sets themselves are compared.
@@ -13,16 +14,17 @@ must share.  The join uses this twice:
 Documents with equal sets count as one throughout.  Candidates are first compared with the
 smallest document of each token's list only; components found so are not compared again
 inside, which settles most large groups of copies with little work.  What is left is
-compared in blocks of bounded size.
+compared pair by pair in short lists, and in blocks of bounded size in long ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +37,12 @@ NGRAM = 5
 #: Similarity of at least 80 / 100, kept as whole numbers so that ties are exact.
 SHARE, OF = 80, 100
 #: One more token to share for every so many of a document's, in hash order.
-EXTRA = 4
+EXTRA = 8
 #: Candidates that a document may expect before its prefix grows by a token for each doubling.
 COST = 64
 BLOCK = 1024
+#: Lists of so many sets give few enough pairs to list them all.
+SHORT = 32
 FILTER_BITS = range(20, 29)
 
 
@@ -99,33 +103,52 @@ def set_sizes(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(measure, "doc_id long, size long, x long, y long")
 
 
-def possible_members(documents: DataFrame) -> DataFrame:
-    """Sets that may have a similar one: node (the smallest doc_id with that set), size, tokens."""
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated(texts: DataFrame, tokens_of: Callable[[pa.Array], np.ndarray]) -> Broadcast:
+    """A bitmap of the tokens that ``tokens_of`` gives more than once over all batches."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            tokens, at = token_sets(batch.column("text"))
-            places, _ = _in_hash_order(tokens, at)
-            values, counts = np.unique(tokens[places], return_counts=True)
+            values, counts = np.unique(tokens_of(batch.column("text")), return_counts=True)
             yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], names=["gram", "uses"])
 
-    repeated = documents.select("text").mapInArrow(prefixes, "gram long, uses long").groupBy("gram").agg(
+    found = texts.mapInArrow(count, "gram long, uses long").groupBy("gram").agg(
         F.sum("uses").alias("uses")).where("uses > 1").select("gram").checkpoint()
-    wanted = (16 * repeated.count()).bit_length()
-    shared = documents.sparkSession.sparkContext.broadcast(
-        bitmap(repeated, min(max(wanted, FILTER_BITS[0]), FILTER_BITS[-1])))
+    wanted = (16 * found.count()).bit_length()
+    return texts.sparkSession.sparkContext.broadcast(bitmap(found, min(max(wanted, FILTER_BITS[0]), FILTER_BITS[-1])))
+
+
+def possible_members(documents: DataFrame) -> DataFrame:
+    """Sets that may have a similar one: node (the smallest doc_id with that set), size, tokens.
+
+    Two screens choose them: by prefixes in hash order, then by the whole sets of those left.
+    """
+    def prefixes(texts: pa.Array) -> np.ndarray:
+        tokens, at = token_sets(texts)
+        return tokens[_in_hash_order(tokens, at)[0]]
+
+    in_prefix = _repeated(documents.select("text"), prefixes)
+
+    def screened(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        tokens, at = token_sets(texts)
+        places, row = _in_hash_order(tokens, at)
+        met = np.bincount(row[likely(tokens[places], in_prefix.value)], minlength=len(at) - 1)
+        return tokens, at, (np.diff(at) > 0) & (met >= 1 + least_overlap(np.diff(at)) // EXTRA)
+
+    def left(texts: pa.Array) -> np.ndarray:
+        tokens, at, passed = screened(texts)
+        return tokens[np.repeat(passed, np.diff(at))]
+
+    in_sets = _repeated(documents.select("text"), left)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            tokens, at = token_sets(batch.column("text"))
-            places, row = _in_hash_order(tokens, at)
+            tokens, at, passed = screened(batch.column("text"))
             size = np.diff(at)
-            met = np.bincount(row[likely(tokens[places], shared.value)], minlength=len(size))
-            chosen = np.flatnonzero((size > 0) & (met >= 1 + least_overlap(size) // EXTRA))
-            parts = [tokens[at[i]:at[i + 1]].view(np.int64) for i in chosen]
-            offsets = np.concatenate([[0], np.cumsum(size[chosen])]).astype(np.int32)
-            sets = pa.ListArray.from_arrays(pa.array(offsets), pa.array(
-                np.concatenate(parts) if parts else np.zeros(0, np.int64)))
-            picked = pa.array(chosen)
+            row = np.repeat(np.arange(len(size)), size)
+            met = np.bincount(row[likely(tokens, in_sets.value)], minlength=len(size))
+            passed &= met >= least_overlap(size)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(size[passed])]).astype(np.int32))
+            sets = pa.ListArray.from_arrays(offsets, pa.array(tokens[passed[row]].view(np.int64)))
+            picked = pa.array(np.flatnonzero(passed))
             yield pa.record_batch([batch.column("doc_id").take(picked), *(
                 d.take(picked) for d in _digests(tokens, at)), sets], names=["doc_id", "x", "y", "tokens"])
 
@@ -198,6 +221,13 @@ def link_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar."""
+    return pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("s")), "a").join(
+        sets.select(F.col("node").alias("b"), F.col("tokens").alias("t")), "b").where(
+        _similar(F.size(F.array_intersect("s", "t")), F.size("s"), F.size("t"))).select("a", "b")
+
+
 def similar_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets; whatever two similar sets there are, links connect them."""
     use_checkpoints(sets.sparkSession)
@@ -205,28 +235,29 @@ def similar_links(sets: DataFrame) -> DataFrame:
     lists = sets.select("node", F.explode("prefix").alias("gram"))
     first = lists.groupBy("gram").agg(F.min("node").alias("b"))
     pairs = lists.join(first, "gram").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    compared = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("s")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("tokens").alias("t")), "b")
-    links = compared.where(_similar(F.size(F.array_intersect("s", "t")), F.size("s"), F.size("t"))).select(
-        "a", "b").checkpoint()
+    links = _linked(pairs, sets).checkpoint()
 
-    known = connected_components(links)
-    members = sets.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Only lists that still hold several components matter now.
+    members = sets.join(connected_components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
     lists = members.select("node", "component", F.explode("prefix").alias("gram"))
-    open_lists = lists.groupBy("gram").agg(
+    several = lists.groupBy("gram").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length")).where(
-        "low <> high").select("gram", "length").checkpoint()
-    # Short lists share blocks; long ones are cut into blocks, each compared with each.
-    long_list = F.col("length") > BLOCK // 2
-    rows = open_lists.agg(F.sum(F.when(~long_list, F.col("length")))).first()[0] or 0
-    key = F.when(long_list, F.col("gram")).otherwise(F.pmod(F.xxhash64("gram"), F.lit(2 * rows // BLOCK + 1)))
-    cuts = F.when(long_list, F.ceil(F.col("length") / BLOCK)).otherwise(1).cast("int")
+        "low <> high").select("gram", "length")
+    lists = lists.join(several, "gram").checkpoint()
+
+    # Short lists: each pair by itself.  Long ones: blocks of bounded size, each with each.
+    short = lists.where(F.col("length") <= SHORT)
+    pairs = short.select("gram", F.col("node").alias("a"), F.col("component").alias("c")).join(
+        short.select("gram", F.col("node").alias("b"), F.col("component").alias("d")), "gram").where(
+        "a < b and c <> d").select("a", "b").distinct()
+    cuts = F.ceil(F.col("length") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
-    blocks = lists.join(open_lists, "gram").select("node", key.alias("key"), cuts.alias("cuts")).distinct().withColumn(
-        "own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
-        "node", "key", "cuts", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    more = blocks.join(members, "node").groupBy("key", "cuts", "i", "j").applyInPandas(link_block, "a long, b long")
-    return links.unionByName(more)
+    blocks = lists.where(F.col("length") > SHORT).withColumn("cuts", cuts).withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
+        "node", "gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    more = blocks.join(members, "node").groupBy("gram", "i", "j").applyInPandas(link_block, "a long, b long")
+    return links.unionByName(_linked(pairs, sets)).unionByName(more)
 
 
 def group_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -236,6 +267,7 @@ def group_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     repeated rows give repeated results; other columns are ignored.
     """
     ship_package(documents.sparkSession)
+    use_checkpoints(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(
         "doc_id is not null")
     components = connected_components(similar_links(possible_members(texts)))
