@@ -39,7 +39,7 @@ SHARE, OF = 80, 100
 #: One more token to share for every so many of a document's, in hash order.
 EXTRA = 8
 #: Candidates that a document may expect before its prefix grows by a token for each doubling.
-COST = 64
+COST = 4096
 BLOCK = 1024
 #: Lists of so many sets give few enough pairs to list them all.
 SHORT = 32
@@ -161,6 +161,11 @@ def _similar(shared: Column, a: Column, b: Column) -> Column:
     return OF * shared >= SHARE * (a + b - shared)
 
 
+def _near(a: Column, b: Column) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return OF * F.least(a, b) >= SHARE * F.greatest(a, b)
+
+
 def rare_first(sets: DataFrame) -> DataFrame:
     """Sets with their prefixes in order of frequency: node, size, tokens, share (how many prefix
     tokens a partner must share) and prefix (those that other sets hold, too)."""
@@ -231,16 +236,17 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets; whatever two similar sets there are, links connect them."""
     use_checkpoints(sets.sparkSession)
-    sets = rare_first(sets).checkpoint()
-    lists = sets.select("node", F.explode("prefix").alias("gram"))
-    first = lists.groupBy("gram").agg(F.min("node").alias("b"))
-    pairs = lists.join(first, "gram").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    sets = rare_first(sets.checkpoint()).checkpoint()
+    lists = sets.select("node", "size", F.explode("prefix").alias("gram"))
+    first = lists.groupBy("gram").agg(F.min(F.struct("node", "size")).alias("f"))
+    pairs = lists.join(first, "gram").where(F.col("node") != F.col("f.node")).where(
+        _near(F.col("size"), F.col("f.size"))).select(F.col("node").alias("a"), F.col("f.node").alias("b")).distinct()
     links = _linked(pairs, sets).checkpoint()
 
     # Only lists that still hold several components matter now.
     members = sets.join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    lists = members.select("node", "component", F.explode("prefix").alias("gram"))
+    lists = members.select("node", "size", "component", F.explode("prefix").alias("gram"))
     several = lists.groupBy("gram").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length")).where(
         "low <> high").select("gram", "length")
@@ -248,9 +254,9 @@ def similar_links(sets: DataFrame) -> DataFrame:
 
     # Short lists: each pair by itself.  Long ones: blocks of bounded size, each with each.
     short = lists.where(F.col("length") <= SHORT)
-    pairs = short.select("gram", F.col("node").alias("a"), F.col("component").alias("c")).join(
-        short.select("gram", F.col("node").alias("b"), F.col("component").alias("d")), "gram").where(
-        "a < b and c <> d").select("a", "b").distinct()
+    pairs = short.select("gram", F.col("node").alias("a"), F.col("component").alias("c"), F.col("size").alias("m")).join(
+        short.select("gram", F.col("node").alias("b"), F.col("component").alias("d"), F.col("size").alias("n")), "gram").where(
+        "a < b and c <> d").where(_near(F.col("m"), F.col("n"))).select("a", "b").distinct()
     cuts = F.ceil(F.col("length") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
     blocks = lists.where(F.col("length") > SHORT).withColumn("cuts", cuts).withColumn("own", own).withColumn(
