@@ -5,11 +5,11 @@ common order of the tokens; the longer the starts (prefixes) compared, the more
 must share.  The join uses this twice:
 
 1. In hash order, a document whose prefix holds too few tokens that occur elsewhere can
-   have no partner.  This needs only counts of prefix tokens; counts of all tokens of the
-   documents left then leave fewer still.
+   have no partner.  This needs only counts of prefix tokens.
 2. In order of frequency, rarest first, documents that share a prefix token are candidates.
-   A document whose prefix would meet many others gets a longer one, and must then share
-   more of it before the sets themselves are compared.
+   A document whose prefix would meet many others gets a longer one.  What two prefixes
+   share, and what is left of the set whose prefix ends first, bounds what the sets can
+   share; only pairs that pass this bound have their whole sets compared.
 
 Documents with equal sets count as one throughout.  Candidates are first compared with the
 smallest document of each token's list only; components found so are not compared again
@@ -19,7 +19,7 @@ compared pair by pair in short lists, and in blocks of bounded size in long ones
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import warehouse_root
 from .cluster import read_table, ship_package
 from .components import connected_components, use_checkpoints
 from .filters import bitmap, likely
@@ -92,67 +93,55 @@ def _in_hash_order(tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.n
     return np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length) + at[row], row
 
 
-def set_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, size and the two digests of every document's set."""
+def measure_sets(documents: DataFrame) -> DataFrame:
+    """doc_id, size, the two digests of every document's set, and its prefix in hash order (upper halves of the hashes)."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens, at = token_sets(batch.column("text"))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.diff(at)), *_digests(tokens, at)],
-                                  names=["doc_id", "size", "x", "y"])
+            places, row = _in_hash_order(tokens, at)
+            upper = (tokens[places] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            prefix = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(at))).astype(np.int32)), pa.array(upper))
+            yield pa.record_batch([batch.column("doc_id"), pa.array(np.diff(at)), *_digests(tokens, at), prefix],
+                                  names=["doc_id", "size", "x", "y", "prefix"])
 
-    return documents.mapInArrow(measure, "doc_id long, size long, x long, y long")
+    return documents.mapInArrow(measure, "doc_id long, size long, x long, y long, prefix array<int>")
 
 
-def _repeated(texts: DataFrame, tokens_of: Callable[[pa.Array], np.ndarray]) -> Broadcast:
-    """A bitmap of the tokens that ``tokens_of`` gives more than once over all batches."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            values, counts = np.unique(tokens_of(batch.column("text")), return_counts=True)
-            yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], names=["gram", "uses"])
-
-    found = texts.mapInArrow(count, "gram long, uses long").groupBy("gram").agg(
-        F.sum("uses").alias("uses")).where("uses > 1").select("gram").checkpoint()
-    wanted = (16 * found.count()).bit_length()
-    return texts.sparkSession.sparkContext.broadcast(bitmap(found, min(max(wanted, FILTER_BITS[0]), FILTER_BITS[-1])))
-
-
-def possible_members(documents: DataFrame) -> DataFrame:
-    """Sets that may have a similar one: node (the smallest doc_id with that set), size, tokens.
-
-    Two screens choose them: by prefixes in hash order, then by the whole sets of those left.
-    """
-    def prefixes(texts: pa.Array) -> np.ndarray:
-        tokens, at = token_sets(texts)
-        return tokens[_in_hash_order(tokens, at)[0]]
+def _sized_bitmap(grams: DataFrame) -> Broadcast:
+    """A bitmap of column gram with about 16 bits for each row, within ``FILTER_BITS``."""
+    wanted = (16 * grams.count()).bit_length()
+    return grams.sparkSession.sparkContext.broadcast(bitmap(grams, min(max(wanted, FILTER_BITS[0]), FILTER_BITS[-1])))
 
-    in_prefix = _repeated(documents.select("text"), prefixes)
 
-    def screened(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        tokens, at = token_sets(texts)
-        places, row = _in_hash_order(tokens, at)
-        met = np.bincount(row[likely(tokens[places], in_prefix.value)], minlength=len(at) - 1)
-        return tokens, at, (np.diff(at) > 0) & (met >= 1 + least_overlap(np.diff(at)) // EXTRA)
+def possible_members(documents: DataFrame, measured: DataFrame) -> DataFrame:
+    """Sets that may have a similar one: node (the smallest doc_id with that set), size, tokens."""
+    distinct = measured.where("size > 0").groupBy("x", "y").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    prefixes = measured.select("doc_id", "size", "prefix").join(distinct, "doc_id", "left_semi")
+    repeated = _sized_bitmap(prefixes.select(F.explode("prefix").alias("upper")).groupBy("upper").count().where(
+        "count > 1").select(F.shiftleft(F.col("upper").cast("long"), 32).alias("gram")).checkpoint())
 
-    def left(texts: pa.Array) -> np.ndarray:
-        tokens, at, passed = screened(texts)
-        return tokens[np.repeat(passed, np.diff(at))]
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, prefix = batch.column("size").to_numpy(), batch.column("prefix")
+            row = np.repeat(np.arange(len(batch)), np.diff(prefix.offsets.to_numpy()))
+            hashes = prefix.flatten().to_numpy().view(np.uint32).astype(np.uint64) << np.uint64(32)
+            met = np.bincount(row[likely(hashes, repeated.value)], minlength=len(batch))
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(np.flatnonzero(
+                met >= 1 + least_overlap(size) // EXTRA)))], names=["doc_id"])
 
-    in_sets = _repeated(documents.select("text"), left)
+    passed = _sized_bitmap(prefixes.mapInArrow(screen, "doc_id long").select(
+        F.xxhash64("doc_id").alias("gram")).checkpoint())
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens, at, passed = screened(batch.column("text"))
-            size = np.diff(at)
-            row = np.repeat(np.arange(len(size)), size)
-            met = np.bincount(row[likely(tokens, in_sets.value)], minlength=len(size))
-            passed &= met >= least_overlap(size)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(size[passed])]).astype(np.int32))
-            sets = pa.ListArray.from_arrays(offsets, pa.array(tokens[passed[row]].view(np.int64)))
-            picked = pa.array(np.flatnonzero(passed))
-            yield pa.record_batch([batch.column("doc_id").take(picked), *(
-                d.take(picked) for d in _digests(tokens, at)), sets], names=["doc_id", "x", "y", "tokens"])
-
-    return documents.mapInArrow(keep, "doc_id long, x long, y long, tokens array<long>").groupBy("x", "y").agg(
+        chosen = (b.take(pa.array(likely(b.column("key").to_numpy().view(np.uint64), passed.value))) for b in batches)
+        for batch in slices(chosen):
+            tokens, at = token_sets(batch.column("text"))
+            sets = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(tokens.view(np.int64)))
+            yield pa.record_batch([batch.column("doc_id"), *_digests(tokens, at), sets],
+                                  names=["doc_id", "x", "y", "tokens"])
+
+    return documents.withColumn("key", F.xxhash64("doc_id")).mapInArrow(
+        keep, "doc_id long, x long, y long, tokens array<long>").where("size(tokens) > 0").groupBy("x", "y").agg(
         F.min("doc_id").alias("node"), F.first("tokens").alias("tokens")).select(
         "node", F.size("tokens").cast("long").alias("size"), "tokens")
 
@@ -167,20 +156,21 @@ def _near(a: Column, b: Column) -> Column:
 
 
 def rare_first(sets: DataFrame) -> DataFrame:
-    """Sets with their prefixes in order of frequency: node, size, tokens, share (how many prefix
-    tokens a partner must share) and prefix (those that other sets hold, too)."""
-    rows = sets.select("node", "size", F.explode("tokens").alias("gram"))
+    """Prefixes of the sets in order of frequency: node, size, prefix (its tokens that other sets
+    hold, too), end (its last token in that order) and rest (how many tokens follow it)."""
+    rows = sets.select("node", F.explode("tokens").alias("gram"))
     uses = rows.groupBy("gram").agg(F.count("*").alias("uses")).where("uses > 1")
     ordered = rows.join(uses, "gram").groupBy("node").agg(
         F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("common"))
-    lone = F.col("size") - F.size("common")  # tokens of one set alone come first
-    shortest = F.col("size") - F.ceil(F.col("size") * SHARE / OF) + 1
-    cost = F.aggregate(F.slice("common", F.lit(1), F.greatest(shortest - lone, F.lit(0)).cast("int")),
-                       F.lit(0).cast("long"), lambda a, t: a + t["uses"] - 1)
-    share = F.least(1 + F.floor(F.log2(1 + cost / COST)), F.ceil(F.col("size") * SHARE / OF))
-    return sets.join(ordered, "node").withColumn("share", share).withColumn("prefix", F.transform(F.slice(
-        "common", F.lit(1), F.greatest(shortest - lone + F.col("share") - 1, F.lit(0)).cast("int")),
-        lambda t: t["gram"])).where("size(prefix) >= 1").drop("common")
+    needed = F.ceil(F.col("size") * SHARE / OF)
+    # Tokens of one set alone come first; the shortest prefix goes on from there.
+    shortest = F.size("common") - needed + 1
+    cost = F.aggregate(F.slice("common", F.lit(1), shortest.cast("int")), F.lit(0).cast("long"), lambda a, t: a + t["uses"] - 1)
+    longer = F.least(F.floor(F.log2(1 + cost / COST)), needed - 1)
+    return sets.select("node", "size").join(ordered, "node").where(shortest >= 1).withColumn(
+        "start", F.slice("common", F.lit(1), (shortest + longer).cast("int"))).select(
+        "node", "size", F.col("start.gram").alias("prefix"), F.element_at("start", -1).alias("end"),
+        (F.size("common") - F.size("start")).alias("rest"))
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -200,30 +190,27 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def link_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Links that join the components of a block, no more than it takes."""
-    component = block["component"].to_numpy().copy()
-    share = block["share"].to_numpy()
-    apart = component[:, None] != component
-    candidates = apart & (_overlaps(block["prefix"].tolist()) >= np.minimum(share[:, None], share))
-    node, size, tokens = block["node"].tolist(), block["size"].to_numpy(), block["tokens"].tolist()
-    pairs = np.argwhere(np.triu(candidates))
-    own = np.unique(pairs)
-    if len(pairs) > 4 * len(own):  # many candidates for each set: count what all share at once
-        shared = _overlaps([tokens[i] for i in own])
-        both = size[own][:, None] + size[own]
-        linked = np.zeros_like(candidates)
-        linked[np.ix_(own, own)] = OF * shared >= SHARE * (both - shared)
-        pairs = np.argwhere(np.triu(candidates & linked))
-    links = []
-    for i, j in pairs.tolist():
-        a, b = component[i], component[j]
-        if a != b:
-            shared = len(np.intersect1d(tokens[i], tokens[j], assume_unique=True))
-            if OF * shared >= SHARE * (size[i] + size[j] - shared):
-                component[component == b] = a
-                links.append((node[i], node[j]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+def block_candidates(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a block, from different components, that pass the bound of their prefixes."""
+    component, node = block["component"].to_numpy(), block["node"].to_numpy()
+    size, rest = block["size"].to_numpy(), block["rest"].to_numpy()
+    place = block[["uses", "last"]].apply(tuple, axis=1).rank(method="dense").to_numpy()
+    bound = _overlaps(block["prefix"].tolist()) + np.where(place[:, None] <= place, rest[:, None], rest)
+    both = size[:, None] + size
+    near = OF * np.minimum(size[:, None], size) >= SHARE * np.maximum(size[:, None], size)
+    a, b = np.nonzero((component[:, None] != component) & (node[:, None] < node) & near & (OF * bound >= SHARE * (both - bound)))
+    return pd.DataFrame({"a": node[a], "b": node[b]})
+
+
+def _promising(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that pass the bound of their prefixes."""
+    def side(name: str) -> DataFrame:
+        return prefixes.select(F.col("node").alias(name), F.struct("size", "prefix", "end", "rest").alias(f"of_{name}"))
+
+    bound = F.size(F.array_intersect("of_a.prefix", "of_b.prefix")) + F.when(
+        F.col("of_a.end") <= F.col("of_b.end"), F.col("of_a.rest")).otherwise(F.col("of_b.rest"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(
+        _similar(bound, F.col("of_a.size"), F.col("of_b.size"))).select("a", "b")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -235,16 +222,15 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def similar_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) between sets; whatever two similar sets there are, links connect them."""
-    use_checkpoints(sets.sparkSession)
-    sets = rare_first(sets.checkpoint()).checkpoint()
-    lists = sets.select("node", "size", F.explode("prefix").alias("gram"))
+    prefixes = rare_first(sets).checkpoint()
+    lists = prefixes.select("node", "size", F.explode("prefix").alias("gram"))
     first = lists.groupBy("gram").agg(F.min(F.struct("node", "size")).alias("f"))
     pairs = lists.join(first, "gram").where(F.col("node") != F.col("f.node")).where(
         _near(F.col("size"), F.col("f.size"))).select(F.col("node").alias("a"), F.col("f.node").alias("b")).distinct()
-    links = _linked(pairs, sets).checkpoint()
+    links = _linked(_promising(pairs, prefixes), sets).checkpoint()
 
     # Only lists that still hold several components matter now.
-    members = sets.join(connected_components(links), "node", "left").withColumn(
+    members = prefixes.join(connected_components(links), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     lists = members.select("node", "size", "component", F.explode("prefix").alias("gram"))
     several = lists.groupBy("gram").agg(
@@ -262,8 +248,9 @@ def similar_links(sets: DataFrame) -> DataFrame:
     blocks = lists.where(F.col("length") > SHORT).withColumn("cuts", cuts).withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select(
         "node", "gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    more = blocks.join(members, "node").groupBy("gram", "i", "j").applyInPandas(link_block, "a long, b long")
-    return links.unionByName(_linked(pairs, sets)).unionByName(more)
+    more = blocks.join(members.select("node", "size", "component", "prefix", "rest", "end.uses", F.col("end.gram").alias("last")),
+                       "node").groupBy("gram", "i", "j").applyInPandas(block_candidates, "a long, b long")
+    return links.unionByName(_linked(_promising(pairs, prefixes).unionByName(more).distinct(), sets))
 
 
 def group_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -272,14 +259,18 @@ def group_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Null and empty texts have no tokens and stay alone.  Rows without an id are left out;
     repeated rows give repeated results; other columns are ignored.
     """
-    ship_package(documents.sparkSession)
-    use_checkpoints(documents.sparkSession)
+    spark = documents.sparkSession
+    ship_package(spark)
+    use_checkpoints(spark)
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(
         "doc_id is not null")
-    components = connected_components(similar_links(possible_members(texts)))
-    sizes = set_sizes(texts)
-    equal = sizes.where("size > 0").groupBy("x", "y").agg(F.min("doc_id").alias("node"))
-    return sizes.join(equal, ["x", "y"], "left").join(components, "node", "left").select(
+    path = warehouse_root(spark, "similar_documents")
+    measure_sets(texts).write.parquet(f"{path}/measured")
+    measured = spark.read.parquet(f"{path}/measured")
+    possible_members(texts, measured).write.parquet(f"{path}/sets")
+    components = connected_components(similar_links(spark.read.parquet(f"{path}/sets")))
+    equal = measured.where("size > 0").groupBy("x", "y").agg(F.min("doc_id").alias("node"))
+    return measured.select("doc_id", "size", "x", "y").join(equal, ["x", "y"], "left").join(components, "node", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.coalesce(
             "component", "node")).otherwise(F.col("doc_id")).alias("component_id"))
 
