@@ -80,7 +80,8 @@ def _digests(tokens: np.ndarray, at: np.ndarray) -> list[pa.Array]:
     """Two hashes that together identify a set."""
     out = []
     for salt in (0x51, 0xA7):
-        sums = np.concatenate([[0], np.cumsum(mix(tokens + np.uint64(salt)), dtype=np.uint64)]).astype(np.uint64)
+        sums = np.zeros(len(tokens) + 1, np.uint64)
+        np.cumsum(mix(tokens + np.uint64(salt)), out=sums[1:])
         out.append(pa.array((sums[at[1:]] - sums[at[:-1]]).view(np.int64)))
     return out
 
