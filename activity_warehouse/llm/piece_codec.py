@@ -27,7 +27,9 @@ from .cluster import read_table, ship_package
 from .words import slices
 
 SPACE = "▁"
-CACHED_CHUNKS = 500_000
+#: Chunks kept between batches, and text encoded at a time: together they bound a worker's memory.
+CACHED_CHUNKS = 250_000
+BATCH_BYTES = 1 << 20
 NONE = -1
 
 
@@ -239,7 +241,7 @@ def encode_documents(documents: DataFrame, model_file: str, id_col: str = "doc_i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
-        for batch in slices(batches):
+        for batch in slices(batches, size=BATCH_BYTES):
             found = list(codec.encode([t or "" for t in batch.column("text").to_pylist()]))
             ids = [f"{ids} {end}".lstrip() for ids, _ in found]
             yield pa.record_batch([
