@@ -1,29 +1,34 @@
 """Quality rules: counts of repetition and symbols, and perplexity under an n-gram model.
 
-The model is an interpolated modified Kneser-Ney model of the characters inside words, one
-for each language, counted by Spark over every word of every document.  It is stored as
-sorted arrays of n-gram keys beside their probabilities.  A document's perplexity is taken
-over the characters of all its words.  Each language has a lower band, which endless
-repetition falls below, and an upper one, which noise and foreign text exceed; both follow
-from the spread of the perplexities in that language.
+The model is an interpolated modified Kneser-Ney model of characters, one for each language,
+with n-grams that reach across words, so that it knows how words follow each other, too.
+Spark counts every n-gram of every document and works out its probability; no n-gram is left
+out, however large the table or rare the language.  N-grams that only one text holds count as
+not seen: otherwise noise would vouch for itself.
+
+Each language has a lower band, which endless repetition falls below, and an upper one, which
+noise and foreign text exceed; both follow from the perplexities in that language.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import warehouse_root
 from .cluster import read_table, ship_package
 from .words import ngrams, slices, utf8_bytes, words
 
+#: Characters of an n-gram, 16 bits each in its key, the last one lowest.
 ORDER = 4
-#: An n-gram is kept if more than one in so many is the same, so a model holds fewer than this many.
-MODEL_SIZE = 1 << 22
 WINDOW = 5
 LEAST_WORDS, MOST_REPEATED = 10, 20
 #: Distance of the bands from the median log perplexity, in widths of the middle half.
@@ -32,26 +37,44 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BLANK = " \t\n\v\f\r"
 
 
-def _distinct_words(texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Characters of the distinct words of some texts, packed as n-grams, with the word of each;
-    and for each word used: its text and which of the distinct words it is."""
-    texts = texts.take(pa.array(rows))
-    found = words(texts, any_case=False)
-    _, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-    data, at = utf8_bytes(texts)
-    data, start = data.tobytes(), at[found.rows[first]]
-    spans = zip((start + found.starts[first]).tolist(), (start + found.ends[first]).tolist())
-    # Marks 2 and 3 stand before and after a word.  Characters count modulo 2**16.
-    joined = b"\2" + b"\3\2".join([data[a:b] for a, b in spans]) + b"\3"
-    codes = np.frombuffer(joined.decode(errors="replace").encode("utf-32-le"), np.uint32).astype(np.uint64) & np.uint64(0xFFFF)
-    word = np.cumsum(np.concatenate([[0], codes[:-1] == 3])) if len(first) else np.zeros(len(codes), int)
-    keys = codes.copy()
-    for k in range(1, ORDER):
-        before = np.full(len(codes), 2, np.uint64)
-        before[k:] = np.where(word[k:] == word[:-k], codes[:-k], 2)
-        keys |= before << np.uint64(16 * k)
-    inside = np.flatnonzero(codes != 2) if len(first) else np.zeros(0, int)
-    return keys[inside], word[inside], rows[found.rows], which
+def text_ngrams(texts: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct n-grams of some texts in groups: sorted n-grams; and for each n-gram and text
+    that holds it: which n-gram, which text, and uses.  White space counts as one blank."""
+    own = pc.fill_null(texts.take(pa.array(rows)), "")
+    data, _ = utf8_bytes(own)
+    # Characters count modulo 2**16.
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32) & 0xFFFF
+    text = np.repeat(np.arange(len(rows)), pc.utf8_length(own).to_numpy(zero_copy_only=False))
+    blank = np.isin(np.arange(1 << 16), list(_BLANK.encode()))[codes]
+    after = np.ones(len(codes), bool)
+    after[1:] = blank[:-1] | (text[1:] != text[:-1])
+    codes, text = np.where(blank, 32, codes)[~(blank & after)], text[~(blank & after)]
+    if not len(codes):
+        return
+    used = np.zeros(1 << 16, bool)
+    used[codes] = used[32] = True
+    letters = np.flatnonzero(used).astype(np.uint64)
+    bits, text_bits = max(len(letters) - 1, 1).bit_length(), (len(rows) - 1).bit_length()
+    if ORDER * bits + text_bits > 64:
+        yield from text_ngrams(texts, rows[:len(rows) // 2])
+        yield from text_ngrams(texts, rows[len(rows) // 2:])
+        return
+    # One sort brings equal n-grams together, and those of one text inside them.
+    short = (np.cumsum(used) - 1).astype(np.uint64)
+    codes, keys = short[codes], np.zeros(len(codes), np.uint64)
+    for k in range(ORDER):
+        before = np.full(len(codes), short[32])
+        before[k:] = np.where(text[k:] == text[:len(text) - k], codes[:len(codes) - k], short[32])
+        keys |= before << np.uint64(bits * k)
+    keys = np.sort(keys << np.uint64(text_bits) | text.astype(np.uint64))
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    uses = np.diff(np.append(first, len(keys)))
+    grams, text = keys[first] >> np.uint64(text_bits), keys[first] & np.uint64((1 << text_bits) - 1)
+    new = np.concatenate([[True], grams[1:] != grams[:-1]])
+    values, mask = np.zeros(int(new.sum()), np.uint64), np.uint64((1 << bits) - 1)
+    for k in range(ORDER):
+        values |= letters[grams[new] >> np.uint64(bits * k) & mask] << np.uint64(16 * k)
+    yield values, np.cumsum(new) - 1, rows[text.astype(np.int64)], uses
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
@@ -61,80 +84,93 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
 
 
 def count_ngrams(documents: DataFrame) -> DataFrame:
-    """lang, gram and uses of all n-grams of the model's order."""
+    """lang, gram and uses of all n-grams of the model's order, and the least and greatest hash
+    (low, high) of the texts that hold each."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            hashes = batch.column("hash").to_numpy()
             for language, rows in _by_language(batch):
-                keys, word, _, which = _distinct_words(batch.column("text"), rows)
-                values, own = np.unique(keys, return_inverse=True)
-                uses = np.bincount(own, np.bincount(which)[word] if len(keys) else None, len(values)).astype(np.int64)
-                yield pa.record_batch([pa.array([language] * len(values), pa.string()),
-                                       pa.array(values.view(np.int64)), pa.array(uses)], names=["lang", "gram", "uses"])
+                for grams, which, text, uses in text_ngrams(batch.column("text"), rows):
+                    first = np.flatnonzero(np.diff(which, prepend=-1))
+                    yield pa.record_batch([
+                        pa.array([language] * len(grams), pa.string()), pa.array(grams.view(np.int64)),
+                        pa.array(np.add.reduceat(uses, first)), pa.array(np.minimum.reduceat(hashes[text], first)),
+                        pa.array(np.maximum.reduceat(hashes[text], first))], names=["lang", "gram", "uses", "low", "high"])
 
-    return documents.select("lang", "text").mapInArrow(count, "lang string, gram long, uses long").groupBy(
-        "lang", "gram").agg(F.sum("uses").alias("uses"))
+    return documents.select("lang", "text", F.xxhash64("text").alias("hash")).mapInArrow(
+        count, "lang string, gram long, uses long, low long, high long").groupBy("lang", "gram").agg(
+        F.sum("uses").alias("uses"), F.min("low").alias("low"), F.max("high").alias("high"))
 
 
-def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
-    """Discounts for n-grams seen 0, 1, 2 and 3 or more times."""
-    n1, n2, n3, n4 = np.maximum(counts_of_counts[1:5], 1).astype(float)
+def _left(uses: Column) -> Column:
+    """Uses less the discount for n-grams seen once, twice or more often, from columns n1 to n4."""
+    n1, n2, n3, n4 = (F.greatest(F.col(f"n{k}"), F.lit(1)) for k in range(1, 5))
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0.1, [0.1, 0.9, 1.8, 2.7])
 
+    def within(x: Column, most: float) -> Column:
+        return F.least(F.greatest(x, F.lit(0.1)), F.lit(most))
+
+    return uses - F.when(uses == 0, 0.0).when(uses == 1, within(1 - 2 * y * n2 / n1, 0.9)).when(
+        uses == 2, within(2 - 3 * y * n3 / n2, 1.8)).otherwise(within(3 - 4 * y * n4 / n3, 2.7))
 
-def estimate(grams: np.ndarray, uses: np.ndarray, rare: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """The model of one language, lowest order first: for each order, sorted n-grams with their
-    probabilities, and sorted contexts with the weight they leave to the order below.
 
-    ``rare`` tells how many n-grams were seen 0 to 4 times.  Orders below the highest count
-    the different characters that come before an n-gram, not its uses.
+def probabilities(counts: DataFrame) -> DataFrame:
+    """lang, gram and p, the probability of each n-gram's last character after those before it.
+
+    Orders below the highest count the different characters that come before an n-gram, not its uses.
     """
-    levels = []
-    for order in range(ORDER, 0, -1):
-        levels.append((grams, uses, _discounts(rare)))
-        short, kept = np.unique(grams & np.uint64((1 << 16 * (order - 1)) - 1), return_counts=True)
-        grams, uses, rare = short, kept, np.bincount(np.minimum(kept, 5), minlength=6)
-    lower, model = np.full(1, 1 / (len(levels[-1][0]) + 1)), []
-    for order, (grams, uses, discount) in enumerate(reversed(levels), 1):
-        contexts, own = np.unique(grams >> np.uint64(16), return_inverse=True)
-        total = np.bincount(own, uses)
-        left = uses - np.minimum(discount[np.minimum(uses, 3)], uses)
-        weight = 1 - np.bincount(own, left) / total
-        if order > 1:
-            below = model[-1]
-            lower = below[1][np.searchsorted(below[0], grams & np.uint64((1 << 16 * (order - 1)) - 1))]
-        model.append((grams, left / total[own] + weight[own] * lower, contexts, weight))
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        levels.append(levels[-1].groupBy("lang", F.col("gram").bitwiseAND((1 << 16 * order) - 1).alias("gram")).agg(
+            F.count("*").alias("uses"), F.min("low").alias("low"), F.max("high").alias("high")))
+    model = None
+    for order, level in enumerate(reversed(levels), 1):
+        rare = level.groupBy("lang").agg(F.count("*").alias("size"), *(
+            F.count_if(F.col("uses") == k).alias(f"n{k}") for k in range(1, 5)))
+        context = Window.partitionBy("lang", F.shiftrightunsigned("gram", 16))
+        seen = F.when(F.col("low") < F.col("high"), F.col("uses")).otherwise(0)
+        level = level.withColumn("seen", seen).join(F.broadcast(rare), "lang").withColumn("left", _left(F.col("seen")))
+        level = level.withColumns({"total": F.sum("seen").over(context), "all_left": F.sum("left").over(context)})
+        if model is None:
+            level = level.withColumn("below", 1 / (F.col("size") + 1))
+        else:
+            level = level.withColumn("short", F.col("gram").bitwiseAND((1 << 16 * (order - 1)) - 1)).join(
+                model.select("lang", F.col("gram").alias("short"), F.col("p").alias("below")), ["lang", "short"])
+        model = level.select("lang", "gram", F.when(F.col("total") > 0, (
+            F.col("left") + (F.col("total") - F.col("all_left")) * F.col("below")) / F.col("total")).otherwise(
+            F.col("below")).alias("p"))
     return model
 
 
-def log_probability(model: list[tuple[np.ndarray, ...]], keys: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each character's probability after those before it."""
-    def find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-        return at, values[at] == wanted
-
-    out = np.full(len(keys), 1 / (len(model[0][0]) + 1))
-    for order, (grams, probability, contexts, weight) in enumerate(model, 1):
-        key = keys & np.uint64((1 << 16 * order) - 1) if order < 4 else keys
-        at, known = find(contexts, key >> np.uint64(16))
-        out = np.where(known, weight[at], 1.0) * out
-        at, known = find(grams, key)
-        out = np.where(known, probability[at], out)
-    return np.log(out)
-
-
-def train(documents: DataFrame) -> dict[str, list[tuple[np.ndarray, ...]]]:
-    """A model for each language (null: "") from all documents."""
-    path = warehouse_root(documents.sparkSession, "ngram_counts")
-    count_ngrams(documents).write.parquet(path)
-    counts = documents.sparkSession.read.parquet(path)
-    rare = {(r.lang, r.uses): r["count"] for r in counts.where("uses < 5").groupBy("lang", "uses").count().collect()}
-    total = counts.agg(F.sum("uses")).first()[0] or 0
-    kept = counts.where(F.col("uses") > total // MODEL_SIZE).orderBy("lang", "gram").toArrow().to_pandas()
-    return {language: estimate(np.sort(own["gram"].to_numpy().view(np.uint64)),
-                               own["uses"].to_numpy()[np.argsort(own["gram"].to_numpy().view(np.uint64))],
-                               np.array([rare.get((language, n), 0) for n in range(5)]))
-            for language, own in kept.groupby("lang")}
+def train(documents: DataFrame) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Send a model for each language (null: "") to the executors' disks, as one file of sorted
+    n-grams and one of their log probabilities; return their name and each language's range."""
+    spark = documents.sparkSession
+    path = warehouse_root(spark, "ngram_counts")
+    count_ngrams(documents).write.parquet(f"{path}/counts")
+    probabilities(spark.read.parquet(f"{path}/counts")).write.parquet(f"{path}/model")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language in pc.unique(batch.column("lang")).to_pylist():
+                own = batch.filter(pc.equal(batch.column("lang"), language))
+                yield pa.RecordBatch.from_pylist([{
+                    "lang": language, "grams": own.column("gram").to_numpy().tobytes(),
+                    "logs": np.log(own.column("p").to_numpy()).astype(np.float32).tobytes()}])
+
+    # Characters below 2**15 come first in the order of signed keys, as in the files.
+    packed = spark.read.parquet(f"{path}/model").orderBy("lang", "gram").mapInArrow(
+        pack, "lang string, grams binary, logs binary")
+    folder, ranges, size = Path(tempfile.mkdtemp(prefix="activity-warehouse-ngrams-")), {}, 0
+    with open(folder / f"{folder.name}.grams", "wb") as grams, open(folder / f"{folder.name}.logs", "wb") as logs:
+        for row in packed.toLocalIterator():
+            grams.write(row.grams)
+            logs.write(row.logs)
+            start, size = size, size + len(row.logs) // 4
+            ranges[row.lang] = (ranges.get(row.lang, (start,))[0], size)
+    for kind in ("grams", "logs"):
+        spark.sparkContext.addFile(str(folder / f"{folder.name}.{kind}"))
+    return folder.name, ranges
 
 
 def _per_text(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -165,23 +201,22 @@ def base_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def measure(documents: DataFrame, models: dict[str, list[tuple[np.ndarray, ...]]]) -> DataFrame:
+def measure(documents: DataFrame, name: str, ranges: dict[str, tuple[int, int]]) -> DataFrame:
     """doc_id, lang, the base counts, and perplexity (natural logarithm, null without words)."""
-    shared = documents.sparkSession.sparkContext.broadcast(models)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            logs, letters = np.zeros(len(batch)), np.zeros(len(batch))
+            sums, letters = np.zeros(len(batch)), np.zeros(len(batch))
             for language, rows in _by_language(batch):
-                keys, word, text, which = _distinct_words(batch.column("text"), rows)
-                if len(keys):
-                    each = np.bincount(word, log_probability(shared.value[language], keys))
-                    logs += np.bincount(text, each[which], len(batch))
-                    letters += np.bincount(text, np.bincount(word)[which], len(batch))
+                for grams, which, text, uses in text_ngrams(batch.column("text"), rows):
+                    start, end = ranges[language]
+                    known, logs = (np.memmap(SparkFiles.get(f"{name}.{kind}"), t, "r")[start:end] for kind, t in (
+                        ("grams", np.int64), ("logs", np.float32)))
+                    sums += np.bincount(text, logs[np.searchsorted(known, grams.view(np.int64))][which] * uses, len(batch))
+                    letters += np.bincount(text, uses, len(batch))
             counts = base_counts(batch.column("text"))
             yield pa.record_batch([
                 batch.column("doc_id"), batch.column("lang").fill_null(""), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS),
-                pa.array(-logs / np.maximum(letters, 1), mask=letters == 0)], names=["doc_id", "lang", *COUNTS, "perplexity"])
+                pa.array(-sums / np.maximum(letters, 1), mask=letters == 0)], names=["doc_id", "lang", *COUNTS, "perplexity"])
 
     return documents.select("doc_id", "lang", "text").mapInArrow(
         score, "doc_id long, lang string, " + ", ".join(f"{c} long" for c in COUNTS) + ", perplexity double")
@@ -196,7 +231,7 @@ def judge(documents: DataFrame, lower: float = LOWER, upper: float = UPPER) -> D
     ship_package(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", "text")
     path = warehouse_root(documents.sparkSession, "ngram_quality")
-    measure(documents, train(documents)).write.parquet(path)
+    measure(documents, *train(documents)).write.parquet(path)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     measured = documents.sparkSession.read.parquet(path).withColumn("base_failed", failed)
     bands = measured.where(~failed).groupBy("lang").agg(
