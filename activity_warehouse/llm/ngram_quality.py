@@ -31,8 +31,10 @@ from .words import ngrams, slices, utf8_bytes, words
 ORDER = 4
 WINDOW = 5
 LEAST_WORDS, MOST_REPEATED = 10, 20
-#: Distance of the bands from the median log perplexity, in widths of the middle half.
-LOWER, UPPER = 20.0, 40.0
+#: Distance of the bands from the median log perplexity, in widths of the tail on that side: from
+#: the median to the 5th or 95th percentile, and ``LEAST_TAIL`` at least, as texts can be much alike.
+LOWER, UPPER = 10.0, 10.0
+LEAST_TAIL = 0.03
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BLANK = " \t\n\v\f\r"
 
@@ -234,10 +236,11 @@ def judge(documents: DataFrame, lower: float = LOWER, upper: float = UPPER) -> D
     measure(documents, *train(documents)).write.parquet(path)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     measured = documents.sparkSession.read.parquet(path).withColumn("base_failed", failed)
+    low, middle, high = (F.col("q")[k] for k in range(3))
     bands = measured.where(~failed).groupBy("lang").agg(
-        F.percentile_approx("perplexity", [0.25, 0.5, 0.75], 10000).alias("q")).select(
-        "lang", (F.col("q")[1] - lower * (F.col("q")[2] - F.col("q")[0])).alias("low"),
-        (F.col("q")[1] + upper * (F.col("q")[2] - F.col("q")[0])).alias("high"))
+        F.percentile_approx("perplexity", [0.05, 0.5, 0.95], 10000).alias("q")).select(
+        "lang", (middle - lower * F.greatest(middle - low, F.lit(LEAST_TAIL))).alias("low"),
+        (middle + upper * F.greatest(high - middle, F.lit(LEAST_TAIL))).alias("high"))
     return measured.join(bands, "lang", "left").select(
         "doc_id", *COUNTS, "base_failed",
         (~F.col("base_failed") & F.col("perplexity").between(F.col("low"), F.col("high"))).alias("kept"), "perplexity")
