@@ -1,13 +1,13 @@
 """Benchmark items that have leaked into training documents, exact or edited.
 
-Each item is cut into parts of up to ``PART`` words.  The n-grams of a part that are rarest
-in the documents, one for each of ``SEEDS`` stretches, are its seeds.  Passages around a
+Each item is cut into parts of up to ``PART`` words.  Every n-gram of a
+part is a seed, so an edited copy is found by whatever it left unchanged.  Passages around a
 seed are aligned with the part word by word (Smith-Waterman), so copies with words changed,
 dropped or added still score; the score is the share of the part's words that align, less
 penalties.
 
-Documents are read twice, to count the items' n-grams and to find the seeds.  Both times a
-bitmap of fixed size picks likely n-grams, and a join then settles which are real.
+Documents are read once: a bitmap of fixed size picks likely n-grams, and a join then settles
+which are real.
 """
 
 from __future__ import annotations
@@ -16,14 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .cluster import read_table, ship_package
 from .filters import bitmap, likely
 from .words import ngrams, slices, words
 
-NGRAM, PART, SEEDS = 4, 128, 10
+#: With a third of its words changed, a copy scores ``LEAST_SCORE``; with fewer, three in a row are left.
+NGRAM, PART = 3, 128
+#: Shorter items never match.
+LEAST_WORDS = 4
 #: Words kept on each side of a seed.
 REACH = PART + PART // 4
 MISMATCH, GAP = 0.5, 0.5
@@ -37,6 +40,8 @@ def item_parts(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
             found, rows = words(batch.column("text")), []
             for i, item in enumerate(batch.column("item_id").to_pylist()):
                 start, end = np.searchsorted(found.rows, [i, i + 1])
+                if end - start < LEAST_WORDS:
+                    continue
                 for part, at in enumerate(range(start, end, PART)):
                     own = type(found)(*(x[at:min(at + PART, end)] for x in found))
                     hashes, places = ngrams(own, NGRAM)
@@ -52,25 +57,6 @@ def item_parts(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
         cut, "item_id long, part int, words binary, grams array<struct<gram:long,place:int>>")
 
 
-def rare_seeds(texts: DataFrame, parts: DataFrame) -> DataFrame:
-    """For each stretch of each part, its n-gram with the fewest uses in column text."""
-    grams = parts.select("item_id", "part", F.explode("grams").alias("g")).select("item_id", "part", "g.*")
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap(grams))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, _ = ngrams(words(batch.column("text")), NGRAM)
-            values, counts = np.unique(hashes[likely(hashes, shared.value)], return_counts=True)
-            yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], names=["gram", "uses"])
-
-    uses = texts.mapInArrow(count, "gram long, uses long").groupBy("gram").agg(F.sum("uses").alias("uses"))
-    stretch = Window.partitionBy("item_id", "part", F.floor(F.col("place") * SEEDS / PART * F.col("spread")))
-    size = F.max("place").over(Window.partitionBy("item_id", "part")) + 1
-    return grams.join(uses, "gram", "left").withColumn("spread", F.greatest(PART / size, F.lit(1.0))).withColumn(
-        "rank", F.row_number().over(stretch.orderBy(F.coalesce("uses", F.lit(0)), "place"))).where(
-        "rank = 1").select("item_id", "part", "gram", "place")
-
-
 def align(part: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment: its score as a share of the part's length, and where it starts and
     ends in the passage.  A match counts 1; changed, missing and added words count against it."""
@@ -97,13 +83,13 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = LEAST_SCOR
     """Documents that hold an item: doc_id, item_id, score (of the best part) and first_word, the
     place of that copy.  One row for each such pair.
 
-    Words are compared without the case of A-Z.  Items of fewer than ``NGRAM`` words, null
+    Words are compared without the case of A-Z.  Items of fewer than ``LEAST_WORDS`` words, null
     texts and null ids never match; repeated rows count once; other columns are ignored.
     """
     ship_package(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     parts = item_parts(items.where("item_id is not null"))
-    seeds = rare_seeds(texts.select("text"), parts)
+    seeds = parts.select("item_id", "part", F.explode("grams").alias("g")).select("item_id", "part", "g.*")
     shared = documents.sparkSession.sparkContext.broadcast(bitmap(seeds))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +115,13 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = LEAST_SCOR
     pairs = near.join(seeds, "gram").groupBy("doc_id", "item_id", "part", start.alias("start")).agg(
         F.min(F.struct("at", "low", "passage")).alias("p")).select("doc_id", "item_id", "part", "p.low", "p.passage")
 
+    def align_likely(part: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
+        # No alignment scores more than the share of words that the passage holds at all.
+        return align(part, passage) if np.isin(part, passage).mean() >= least else (0.0, 0, 0)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [align(np.frombuffer(w, np.uint32), np.frombuffer(p, np.uint32)) for w, p in zip(
+            scored = [align_likely(np.frombuffer(w, np.uint32), np.frombuffer(p, np.uint32)) for w, p in zip(
                 batch.column("words").to_pylist(), batch.column("passage").to_pylist())]
             places = [low + s for low, (_, s, _) in zip(batch.column("low").to_pylist(), scored)]
             yield pa.record_batch([batch.column("doc_id"), batch.column("item_id"),
@@ -141,7 +131,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = LEAST_SCOR
     aligned = pairs.join(parts.select("item_id", "part", "words"), ["item_id", "part"]).select(
         "doc_id", "item_id", "low", "passage", "words").mapInArrow(
         score, "doc_id long, item_id long, score double, first_word long")
-    return aligned.where(F.col("score") >= least).groupBy("doc_id", "item_id").agg(
+    return aligned.where((F.col("score") >= least) & (F.col("score") > 0)).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("score", (-F.col("first_word")).alias("at"))).alias("best")).select(
         "doc_id", "item_id", "best.score", (-F.col("best.at")).alias("first_word"))
 

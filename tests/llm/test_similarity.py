@@ -74,6 +74,17 @@ def test_leaks_exact_and_edited(spark):
     assert found[0, 1].score == 1.0 and found[0, 1].first_word == 50
 
 
+def test_leaks_with_a_word_changed_in_every_stretch(spark):
+    rng = random.Random(8)
+    item = _text(rng, 59)
+    # Made up: every fourth word of the copy is changed, beside an exact copy elsewhere.
+    copy = " ".join("other" if k % 4 == 3 else w for k, w in enumerate(item.split()))
+    docs = spark.createDataFrame([(i, f"{_text(rng, 50)} {t} {_text(rng, 50)}") for i, t in enumerate([copy, item])],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == {0, 1}
+
+
 def test_empty_tables(spark, rows):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
