@@ -1,6 +1,6 @@
 """Benchmark items that have leaked into training documents, exact or edited.
 
-Each item is cut into parts of up to ``PART`` words.  Every n-gram of a
+Each item is cut into parts of about equal length, ``PART`` words at most.  Every n-gram of a
 part is a seed, so an edited copy is found by whatever it left unchanged.  Passages around a
 seed are aligned with the part word by word (Smith-Waterman), so copies with words changed,
 dropped or added still score; the score is the share of the part's words that align, less
@@ -42,8 +42,9 @@ def item_parts(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
                 start, end = np.searchsorted(found.rows, [i, i + 1])
                 if end - start < LEAST_WORDS:
                     continue
-                for part, at in enumerate(range(start, end, PART)):
-                    own = type(found)(*(x[at:min(at + PART, end)] for x in found))
+                cuts = np.linspace(start, end, -(-(end - start) // PART) + 1).astype(int).tolist()
+                for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
+                    own = type(found)(*(x[low:high] for x in found))
                     hashes, places = ngrams(own, NGRAM)
                     rows.append({"item_id": item, "part": part, "words": own.hashes.astype(np.uint32).tobytes(),
                                  "grams": [{"gram": g, "place": p} for g, p in zip(

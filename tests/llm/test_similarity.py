@@ -85,6 +85,15 @@ def test_leaks_with_a_word_changed_in_every_stretch(spark):
     assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == {0, 1}
 
 
+def test_last_words_of_a_long_item_are_no_leak(spark):
+    rng = random.Random(9)
+    item = _text(rng, 132)
+    docs = spark.createDataFrame([(0, f"{_text(rng, 50)} {' '.join(item.split()[-4:])} {_text(rng, 50)}"), (1, item)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == {1}
+
+
 def test_empty_tables(spark, rows):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
