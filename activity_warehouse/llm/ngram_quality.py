@@ -7,7 +7,7 @@ out, however large the table or rare the language.  N-grams that only one text h
 not seen: otherwise noise would vouch for itself.
 
 Each language has a lower band, which endless repetition falls below, and an upper one, which
-noise and foreign text exceed; both follow from the perplexities in that language.
+noise exceeds; both follow from the perplexities in that language.
 """
 
 from __future__ import annotations
