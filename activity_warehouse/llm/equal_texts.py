@@ -4,21 +4,28 @@ Texts are split into groups by their first bytes, each group by the bytes that f
 so on, until a group holds one text or all its texts have ended.  Texts that end in the
 same group are equal, byte for byte, so no digest decides anything.  Each step reads many
 bytes at once and the next one ``GROWTH`` times as many: a text of any length takes few
-steps, and after the first only texts that share a beginning are carried on.
+steps.
+
+Most texts begin like no other.  A bitmap of the beginnings that occur twice finds them
+before anything is moved; it may let some through, which the first step then sorts out.
 
 Every step is a table in the shared folder: what a lost executor held is read again.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import warehouse_root
-from .cluster import read_table
+from .cluster import read_table, ship_package
+from .filters import bitmap, likely
 
-HEAD_BYTES = 32
+HEAD_BYTES = 1024
 GROWTH = 64
+BITMAP_BITS = 28
 _TO_END = 2**31 - 1
 
 
@@ -36,24 +43,31 @@ def group_equal_texts(documents: DataFrame, path: str, id_col: str = "doc_id", t
     ignored; an empty table gives no rows.
     """
     spark = documents.sparkSession
+    ship_package(spark)
     rows = documents.select(F.col(id_col).alias("id"), one_space(text_col).cast("binary").alias("rest"))
-    rows = rows.select("*", F.sha2("rest", 256).alias("text_sha256"), F.substring("rest", 1, HEAD_BYTES).alias("digit"))
-    shared = _repeated(rows, ["digit"], f"{path}/groups-0")
-    # A text whose beginning no other has is done; the others start over with more bytes.
-    first = rows.join(shared, "digit", "left").select(
-        "id", "text_sha256", F.monotonically_increasing_id().alias("row"), F.lit(0).cast("long").alias("part"),
-        F.lit(1).cast("long").alias("group_size"), F.col("id").alias("keep_id"), F.lit(True).alias("kept"),
-        F.when(F.col("size").isNotNull(), F.col("rest")).alias("rest"))
-    first.write.parquet(f"{path}/step-0")
+    head = F.xxhash64(F.substring("rest", 1, HEAD_BYTES))
+    again = rows.groupBy(head.alias("gram")).count().where("count > 1")
+    shared = spark.sparkContext.broadcast(bitmap(again, BITMAP_BITS))
+
+    @F.pandas_udf("boolean")
+    def begins_like_another(heads: pd.Series) -> pd.Series:
+        out = np.zeros(len(heads), bool)
+        out[likely(heads.to_numpy().view(np.uint64), shared.value)] = True
+        return pd.Series(out)
+
+    rows.select("id", F.sha2("rest", 256).alias("text_sha256"), F.monotonically_increasing_id().alias("row"),
+                F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("group_size"),
+                F.col("id").alias("keep_id"), F.lit(True).alias("kept"),
+                F.when(begins_like_another(head), F.col("rest")).alias("rest")).write.parquet(f"{path}/step-0")
 
     step, width = 0, HEAD_BYTES
     while not (rest := spark.read.parquet(f"{path}/step-{step}").where("rest IS NOT NULL")).isEmpty():
-        step, width = step + 1, width * GROWTH
+        step, width = step + 1, width * (GROWTH if step else 2)
         rows = rest.withColumn("digit", F.substring("rest", 1, width))
-        shared = _repeated(rows, ["part", "digit"], f"{path}/groups-{step}",
+        groups = _repeated(rows, ["part", "digit"], f"{path}/groups-{step}",
                            F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least"))
         more = F.col("size").isNotNull() & (F.octet_length("digit") == width)
-        rows.join(shared, ["part", "digit"], "left").select(
+        rows.join(groups, ["part", "digit"], "left").select(
             "id", "text_sha256", "row", F.coalesce("least.row", "row").alias("part"),
             F.coalesce("size", F.lit(1)).alias("group_size"),
             F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("least.id")).alias("keep_id"),

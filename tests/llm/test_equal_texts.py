@@ -5,11 +5,12 @@ import re
 
 from activity_warehouse.llm.equal_texts import GROWTH, HEAD_BYTES, group_equal_texts
 
-LONG = "shared beginning " * 200  # longer than the first two steps read at once
+FIRST = 2 * HEAD_BYTES  # bytes that the first step reads
+LONG = "shared beginning " * 800
 
 # Invented texts: equal up to white space, empty, cut at the borders of a step, and long ones that differ at the end.
-TEXTS = [None, "", " ", "a b", "a \t\n b", "a  b", "A b", "é\x0b😀", "é 😀", "x" * HEAD_BYTES, "x" * (HEAD_BYTES + 1),
-         "y" * HEAD_BYTES * GROWTH, "y" * HEAD_BYTES * GROWTH, "y" * (HEAD_BYTES * GROWTH + 1),
+TEXTS = [None, "", " ", "a b", "a \t\n b", "a  b", "A b", "é\x0b😀", "é 😀", "x" * FIRST, "x" * FIRST, "x" * (FIRST + 1),
+         "y" * FIRST * GROWTH, "y" * FIRST * GROWTH, "y" * (FIRST * GROWTH + 1), "y" * (FIRST * GROWTH + FIRST),
          LONG + "end", LONG + "end", LONG + "END", LONG, "alone", "a b"]
 
 
