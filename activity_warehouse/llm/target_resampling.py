@@ -108,7 +108,7 @@ def resample(documents: DataFrame, target: DataFrame, path: str, id_col: str = "
     scores go by the smaller id.  Null texts have no features and weight 0; a null id draws its
     noise as an empty one and comes last among equals; rows that repeat an id are drawn one by
     one.  Other columns are ignored.  Empty tables give no rows, an empty target weighs as one
-    that uses all buckets alike.  ``path`` is a new folder for the sorted scores.
+    that uses all buckets alike.  ``path`` is a new folder for the scores.
     """
     spark = documents.sparkSession
     gains = bucket_gains(bucket_counts(documents, text_col), bucket_counts(target, text_col))
@@ -117,10 +117,11 @@ def resample(documents: DataFrame, target: DataFrame, path: str, id_col: str = "
     scored = weigh(documents, gains, id_col, text_col).withColumn(
         "score", F.col("weight") + F.floor(-1000 * F.log(-F.log((noise + 0.5) / 4294967296.0))))
     order = [(F.col("n_words") >= least_words).desc(), F.col("score").desc(), F.col("id").asc_nulls_last()]
+    scored.write.parquet(f"{path}/scores")  # sorting by ranges reads its input twice
     # The id of a row in sorted order is its partition (upper bits) and its place there.
-    (scored.repartitionByRange(*order).sortWithinPartitions(*order)
-     .withColumn("place", F.monotonically_increasing_id()).write.parquet(path))
-    ranked = spark.read.parquet(path).withColumn("part", F.shiftright("place", 33))
+    (spark.read.parquet(f"{path}/scores").repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{path}/sorted"))
+    ranked = spark.read.parquet(f"{path}/sorted").withColumn("part", F.shiftright("place", 33))
     sizes = ranked.groupBy("part").agg(F.count("*").alias("rows"), F.count_if(F.col("n_words") >= least_words).alias("fit"))
     before = sizes.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"))
     drawn = (sizes.agg(F.sum("fit")).first()[0] or 0) * percent // 100
