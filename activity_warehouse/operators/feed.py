@@ -41,6 +41,28 @@ def live_state(changes: DataFrame, as_of: str | None = None) -> DataFrame:
     return latest_versions(src).where(F.col("op") != "delete")
 
 
+def visible_versions(changes: DataFrame, seen: str = "modified_time") -> DataFrame:
+    """Every version with the time in which it was the newest one known of its reading.
+
+    ``seen`` is when a version becomes known: its change time, or its arrival for a feed
+    that delivers late.  ``seen_from`` is inclusive, ``seen_to`` exclusive and NULL for the
+    version known last.  Replays, and versions that a newer one preceded, drop out.  With
+    this table stored, the state at any instant is a filter (:func:`seen_at`).
+    """
+    newer = (Window.partitionBy("app_result_id").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
+             .rowsBetween(Window.unboundedPreceding, -1))
+    spans = changes.withColumns({"seen_from": F.col(seen), "seen_to": F.min(seen).over(newer)})
+    return spans.where("seen_to IS NULL OR seen_from < seen_to")
+
+
+def seen_at(instant: str | None) -> F.Column:
+    """True for the versions known at an instant (None: after the last change)."""
+    if instant is None:
+        return F.col("seen_to").isNull()
+    t = naive_literal(instant)
+    return (F.col("seen_from") <= t) & (F.col("seen_to").isNull() | (F.col("seen_to") > t))
+
+
 def version_history(changes: DataFrame) -> DataFrame:
     """Validity intervals: one row per non-delete version.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.expressions import (content_description, content_name, naive_literal,
-                                     render_timestamp)
+                                     render_payload, render_timestamp)
+from ..operators.feed import seen_at, visible_versions
 from ..session import prepare_session, warehouse_root
 from ..sources.tables import application_tables, read_source
 from . import models
@@ -147,6 +148,57 @@ def partner_row_export(spark: SparkSession, source_dir: str, partner_id: int = D
     return spark.read.parquet(path)
 
 
+def _applies(at: str) -> F.Column:
+    t = naive_literal(at)
+    return (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+
+
+def held_by_partner(grants: DataFrame, partners: DataFrame, since: str, until: str) -> DataFrame:
+    """Per active partner and patient: whether all slugs, and which single ones, are covered at two instants."""
+    slugs = F.when(F.col("content_slugs").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
+        F.filter("content_slugs", lambda s: s.isNotNull()))
+    g = grants.dropDuplicates(["grant_id"]).where(F.col("patient_id").isNotNull()).select(
+        "partner_id", "patient_id", F.explode(slugs).alias("slug"), _applies(since).alias("old"), _applies(until).alias("new"))
+    g = g.where("old OR new").join(partners.where("active").select("partner_id"), "partner_id", "left_semi")
+    return g.groupBy("partner_id", "patient_id").agg(*[
+        f for at in ("old", "new") for f in (
+            F.bool_or(F.col(at) & F.col("slug").isNull()).alias(f"all_{at}"),
+            F.collect_set(F.when(F.col(at), F.col("slug"))).alias(f"slugs_{at}"))])
+
+
+def export_delta(changes: DataFrame, grants: DataFrame, partners: DataFrame, since: str, until: str) -> DataFrame:
+    """What each partner's copy must add, change and remove to go from ``since`` to ``until``.
+
+    A version known at both instants and covered at both needs nothing and goes no further
+    than the join with the grants; what is left is small, whatever the size of the copies.
+    """
+    versions = visible_versions(changes.where(F.col("arrived_time") <= naive_literal(until)), "arrived_time")
+    versions = versions.where(F.col("op") != "delete").select(
+        "app_result_id", "patient_id", "content_slug", "created_time", "modified_time",
+        render_payload("polymorphic_type", "payload").alias("value"),
+        seen_at(since).alias("known_old"), seen_at(until).alias("known_new")).where("known_old OR known_new")
+    covered = {at: F.col(f"known_{at}") & (F.col(f"all_{at}") | F.coalesce(
+        F.array_contains(f"slugs_{at}", F.col("content_slug")), F.lit(False))) for at in ("old", "new")}
+    held = versions.join(held_by_partner(grants, partners, since, until), "patient_id").select(
+        "*", covered["old"].alias("old"), covered["new"].alias("new")).where("old <> new")
+    row = F.struct("patient_id", "content_slug", "created_time", "modified_time", "value")
+    merged = held.groupBy("partner_id", "app_result_id").agg(
+        F.bool_or("old").alias("old"), F.bool_or("new").alias("new"), F.max(F.when(F.col("new"), row)).alias("row"))
+    return merged.select("partner_id", "app_result_id", F.when(F.col("old") & F.col("new"), "change").when(
+        F.col("new"), "add").otherwise("remove").alias("action"), "row.*")
+
+
+def partner_export_delta(spark: SparkSession, source_dir: str, since: str = "2025-02-24 00:00:00",
+                         until: str = "2025-02-25 00:00:00", root: str | None = None) -> DataFrame:
+    """Write, into each partner's own folder, what brings its copy from one instant to another."""
+    prepare_session(spark)
+    path = f"{root or warehouse_root(spark, 'exports')}/delta-{uuid.uuid4().hex}"
+    delta = export_delta(*[read_source(spark, source_dir, t) for t in ("result_changes", "access_grants", "partners")],
+                         since, until)
+    delta.hint("rebalance", "partner_id").write.partitionBy("partner_id").parquet(path)
+    return spark.read.schema(delta.schema).parquet(path).select(*delta.columns)
+
+
 def grant_coverage(app_results: DataFrame, grants: DataFrame, partners: DataFrame, at: str) -> DataFrame:
     t = naive_literal(at)
     g_all = grants.dropDuplicates(["grant_id"]).where(

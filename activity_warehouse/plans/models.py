@@ -63,7 +63,7 @@ def staging_rows(landing: DataFrame, spec: Subtype, extra: tuple[str, ...] = ())
 
 
 def staging_batch(landed: dict[str, DataFrame], marks: dict | None = None,
-                  lookback_seconds: float = 0.0) -> DataFrame:
+                  lookback_seconds: float = 0.0, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows to delete-insert into staging.
 
     ``marks`` maps activity_type to the greatest ``created_time`` in staging
@@ -75,7 +75,7 @@ def staging_batch(landed: dict[str, DataFrame], marks: dict | None = None,
         df = landed.get(spec.landing_table)
         if df is None:
             continue
-        rows = staging_rows(df, spec)
+        rows = staging_rows(df, spec, extra)
         if marks:
             mark = marks.get(spec.activity_type)
             rows = changed_since_by_group(rows, {spec.activity_type: mark}, "activity_type",
@@ -83,7 +83,7 @@ def staging_batch(landed: dict[str, DataFrame], marks: dict | None = None,
         parts.append(rows)
     if not parts:
         spark = next(iter(landed.values())).sparkSession if landed else None
-        return spark.createDataFrame([], schemas.STAGING)
+        return spark.createDataFrame([], schemas.widened(schemas.STAGING, extra))
     return union_subtypes(*parts)
 
 
@@ -96,7 +96,8 @@ def dimension(staging: DataFrame) -> DataFrame:
 
 
 def fact_rows(staging: DataFrame) -> DataFrame:
-    return staging.select(*schemas.FACT.fieldNames())
+    """Staging rows without the type tag."""
+    return staging.drop("activity_type")
 
 
 def labeled(fact: DataFrame, dim: DataFrame | None = None) -> DataFrame:

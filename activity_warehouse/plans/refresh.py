@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -23,15 +23,13 @@ from ..operators.quality import run_tests
 from ..sources.warehouse import Warehouse
 from . import models
 
-# Up to this many per-slug marks are turned into literal filters.
-LITERAL_MARKS_LIMIT = 1000
-
 
 @dataclass
 class TableResult:
     table_name: str
     status: str = "skipped"
     batch_rows: int | None = None
+    new_rows: int | None = None     # batch rows whose key the table did not hold before
     total_rows: int | None = None
     failed_tests: int | None = None
 
@@ -55,101 +53,85 @@ class RefreshResult:
 def land(wh: Warehouse, app: dict[str, DataFrame], spec: schemas.Subtype, load_id: str,
          lookback_seconds: float = 0.0, mark: str | None = ..., extra_parent_columns=()) -> int:
     """Upsert one subtype's changed readings into its landing table; returns the batch size."""
-    schema = schemas.landing_schema(spec)
-    if extra_parent_columns:
-        extra = [f for f in schemas.APP_RESULTS.fields if f.name in extra_parent_columns]
-        schema = schemas.T.StructType(list(schema.fields) + extra)
+    schema = schemas.widened(schemas.landing_schema(spec), extra_parent_columns)
     if mark is ...:
         mark = high_water_mark(wh.read(spec.landing_table, schema))
     batch = models.landing_batch(app, spec, mark, load_id, lookback_seconds, extra_parent_columns)
     return wh.delete_insert(spec.landing_table, batch, ["app_result_id"], schema)
 
 
-def landed_tables(wh: Warehouse) -> dict[str, DataFrame]:
+def landed_tables(wh: Warehouse, extra: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     out = {}
     for spec in schemas.SUBTYPES:
-        df = wh.read(spec.landing_table, schemas.landing_schema(spec))
+        df = wh.read(spec.landing_table, schemas.widened(schemas.landing_schema(spec), extra))
         if df is not None:
             out[spec.landing_table] = df
     return out
 
 
-def build_staging(wh: Warehouse, lookback_seconds: float = 0.0) -> int:
+def build_staging(wh: Warehouse, lookback_seconds: float = 0.0, extra: tuple[str, ...] = ()) -> int:
     """Delete-insert the changed landing rows into staging, after the contract check.
 
     Each activity type has its own mark: the greatest ``created_time`` already in
-    staging for that type, compared with the landing ``modified_time``.
+    staging for that type, compared with the landing ``modified_time``.  Columns in
+    ``extra`` widen the contract; rows written without them read as NULL there.
     """
-    staging = wh.read(schemas.STAGING_TABLE, schemas.STAGING)
+    schema = schemas.widened(schemas.STAGING, extra)
+    staging = wh.read(schemas.STAGING_TABLE, schema)
     marks = None
     if staging is not None:
         found = high_water_mark_by_group(staging, "activity_type", "created_time")
         marks = {s.activity_type: found.get(s.activity_type) for s in schemas.SUBTYPES}
-    batch = models.staging_batch(landed_tables(wh), marks, lookback_seconds)
-    batch = enforce_contract(batch, schemas.STAGING)
-    return wh.delete_insert(schemas.STAGING_TABLE, batch, ["user_activity_key"], schemas.STAGING)
+    batch = models.staging_batch(landed_tables(wh, extra), marks, lookback_seconds, extra)
+    return wh.delete_insert(schemas.STAGING_TABLE, enforce_contract(batch, schema), ["user_activity_key"], schema)
 
 
-def build_dimension(wh: Warehouse) -> int:
-    staging = wh.read(schemas.STAGING_TABLE, schemas.STAGING)
-    wh.replace(schemas.DIMENSION_TABLE, models.dimension(staging), partitioned=False)
-    return wh.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False).count()
+def build_dimension(wh: Warehouse) -> tuple[int, int]:
+    """Replace the dimension; returns its rows, and how many slugs it did not hold before."""
+    rows = models.dimension(wh.read(schemas.STAGING_TABLE, schemas.STAGING))
+    held = wh.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False)
+    if held is None:
+        held = rows.limit(0)
+    held = held.select(F.col("content_slug").alias("_slug"), F.lit(True).alias("_held"))
+    seen = Observation(f"dimension_{uuid.uuid4().hex[:8]}")
+    wh.replace(schemas.DIMENSION_TABLE, rows.join(held, F.col("content_slug").eqNullSafe(F.col("_slug")), "left").observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.count("_held").alias("held")).drop("_slug", "_held"), partitioned=False)
+    return seen.get["rows"], seen.get["rows"] - seen.get["held"]
 
 
 def fact_batch(staging: DataFrame, fact: DataFrame | None, lookback_seconds: float = 0.0,
                staged_slugs: DataFrame | None = None) -> DataFrame:
     """Staging rows past their slug's mark in the fact (all rows of unseen slugs).
 
-    The marks are one row per slug.  When there are few of them (checked), they
-    become literals: staging is read with ``modified_time`` after the smallest
-    mark, or a slug the fact has not seen yet, so Parquet statistics skip files
-    untouched since the last load.  The exact per-slug comparison is then a
-    null-safe join with the marks (a NULL slug has its own mark).
+    The marks are one row per slug, compared by a null-safe join (a NULL slug has its
+    own mark).  When the fact holds every slug of ``staged_slugs``, the smallest mark
+    becomes a literal filter, so Parquet statistics skip staging files untouched since
+    the last load.
     """
     rows = models.fact_rows(staging)
     if fact is None:
         return rows
-    marks = fact.groupBy("content_slug").agg(F.max("modified_time").alias("_mark"))
-    bound = F.col("_mark")
-    if lookback_seconds:
-        bound = bound - F.make_dt_interval(secs=F.lit(float(lookback_seconds)))
-    # Collected as epoch microseconds: no time-zone conversion on the way through Python.
-    few = (marks.select("content_slug", F.unix_micros("_mark").alias("_m"))
-           .limit(LITERAL_MARKS_LIMIT + 1).collect())
-    if len(few) <= LITERAL_MARKS_LIMIT and few:
-        marked = [r["content_slug"] for r in few]
-        floor = min(r["_m"] for r in few)
-        floor_lit = naive_literal(micros_to_text(floor)).cast("timestamp")
-        if lookback_seconds:
-            floor_lit = floor_lit - F.make_dt_interval(secs=F.lit(float(lookback_seconds)))
-        pre = F.col("modified_time") > floor_lit
-        if staged_slugs is not None:
-            fresh = [r["content_slug"] for r in staged_slugs.collect() if r["content_slug"] not in marked]
-            known = [x for x in fresh if x is not None]
-            if known:
-                pre = pre | F.col("content_slug").isin(*known)
-            if None in fresh:
-                pre = pre | F.col("content_slug").isNull()
-        else:
-            pre = pre | ~F.coalesce(F.col("content_slug").isin(*[m for m in marked if m is not None]),
-                                    F.lit(False))
-        rows = rows.where(pre)
-        marks = F.broadcast(marks)
-    marks = marks.withColumnRenamed("content_slug", "_slug")
-    joined = rows.join(marks, rows["content_slug"].eqNullSafe(marks["_slug"]), "left")
-    return joined.where(F.col("_mark").isNull() | (F.col("modified_time") > bound)).select(
-        *schemas.FACT.fieldNames())
-
-
-def build_fact(wh: Warehouse, lookback_seconds: float = 0.0) -> int:
-    staging = wh.read(schemas.STAGING_TABLE, schemas.STAGING)
-    fact = wh.read(schemas.FACT_TABLE, schemas.FACT)
+    back = F.make_dt_interval(secs=F.lit(float(lookback_seconds)))
+    marks = fact.groupBy(F.col("content_slug").alias("_slug")).agg((F.max("modified_time") - back).alias("_mark"))
+    if staged_slugs is not None:
+        known = staged_slugs.join(marks, F.col("content_slug").eqNullSafe(F.col("_slug")), "left")
+        least = known.agg(F.unix_micros(F.min("_mark")).alias("floor"),
+                          F.count_if(F.col("_mark").isNull()).alias("unseen")).first()
+        if least["floor"] is not None and not least["unseen"]:
+            rows = rows.where(F.col("modified_time") > naive_literal(micros_to_text(least["floor"])).cast("timestamp"))
+    return rows.join(marks, F.col("content_slug").eqNullSafe(F.col("_slug")), "left").where(
+        F.col("_mark").isNull() | (F.col("modified_time") > F.col("_mark"))).drop("_slug", "_mark")
+
+
+def build_fact(wh: Warehouse, lookback_seconds: float = 0.0, extra: tuple[str, ...] = ()) -> int:
+    schema = schemas.widened(schemas.FACT, extra)
+    staging = wh.read(schemas.STAGING_TABLE, schemas.widened(schemas.STAGING, extra))
     # The dimension holds exactly the slugs of staging, so it tells which slugs
     # the fact has not seen without scanning staging.
     dim = wh.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False)
     slugs = dim.select("content_slug") if dim is not None else None
-    batch = fact_batch(staging, fact, lookback_seconds, slugs)
-    return wh.delete_insert(schemas.FACT_TABLE, batch, ["user_activity_key"], schemas.FACT)
+    batch = fact_batch(staging, wh.read(schemas.FACT_TABLE, schema), lookback_seconds, slugs)
+    return wh.delete_insert(schemas.FACT_TABLE, batch, ["user_activity_key"], schema)
 
 
 def _tables_for_tests(wh: Warehouse) -> dict[str, DataFrame]:
@@ -164,8 +146,14 @@ def _tables_for_tests(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def refresh(spark: SparkSession, app: dict[str, DataFrame], wh: Warehouse, gate: bool = True,
-            lookback_seconds: float = 0.0, load_id: str | None = None) -> RefreshResult:
-    """One refresh of all six tables, in layer order, with tests between layers."""
+            lookback_seconds: float = 0.0, load_id: str | None = None,
+            extra_parent_columns: tuple[str, ...] = ()) -> RefreshResult:
+    """One refresh of all six tables, in layer order, with tests between layers.
+
+    Every layer takes rows later than its own mark minus the lookback.  Columns named in
+    ``extra_parent_columns`` are carried from ``app_results`` through landing, staging and
+    fact; rows of earlier runs without them keep NULL.
+    """
     load_id = load_id or uuid.uuid4().hex
     wh.recover()
     result = RefreshResult()
@@ -185,24 +173,25 @@ def refresh(spark: SparkSession, app: dict[str, DataFrame], wh: Warehouse, gate:
             ok = ok and failed == 0
         return ok or not gate
 
+    def loaded(name: str, n: int) -> None:
+        result.tables[name] = TableResult(name, batch_rows=n, new_rows=n - wh.replaced_rows[name])
+
+    extra = tuple(extra_parent_columns)
     for spec in schemas.SUBTYPES:
-        n = land(wh, app, spec, load_id, lookback_seconds)
-        result.tables[spec.landing_table] = TableResult(spec.landing_table, batch_rows=n)
+        loaded(spec.landing_table, land(wh, app, spec, load_id, lookback_seconds, extra_parent_columns=extra))
     if not test_layer(list(schemas.LANDING_TABLES), models.LANDING_TESTS):
         wh.flush()
         return result
 
-    n = build_staging(wh, lookback_seconds)
-    result.tables[schemas.STAGING_TABLE] = TableResult(schemas.STAGING_TABLE, batch_rows=n)
+    loaded(schemas.STAGING_TABLE, build_staging(wh, lookback_seconds, extra))
     if not test_layer([schemas.STAGING_TABLE], models.STAGING_TESTS):
         wh.flush()
         return result
 
-    n = build_dimension(wh)
+    n, new = build_dimension(wh)
     result.tables[schemas.DIMENSION_TABLE] = TableResult(
-        schemas.DIMENSION_TABLE, status="built", batch_rows=n, total_rows=n, failed_tests=0)
-    n = build_fact(wh, lookback_seconds)
-    result.tables[schemas.FACT_TABLE] = TableResult(schemas.FACT_TABLE, batch_rows=n)
+        schemas.DIMENSION_TABLE, status="built", batch_rows=n, new_rows=new, total_rows=n, failed_tests=0)
+    loaded(schemas.FACT_TABLE, build_fact(wh, lookback_seconds, extra))
     test_layer([schemas.FACT_TABLE], models.FACT_TESTS)
     wh.flush()
     return result

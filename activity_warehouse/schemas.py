@@ -158,6 +158,11 @@ def landing_schema(spec: Subtype) -> T.StructType:
     return T.StructType(fields)
 
 
+def widened(schema: T.StructType, parent_columns: tuple[str, ...] = ()) -> T.StructType:
+    """A warehouse table's schema, followed by columns carried along from ``app_results``."""
+    return T.StructType(list(schema.fields) + [APP_RESULTS[c] for c in parent_columns])
+
+
 # The seven-column contract of the staging table.
 STAGING = T.StructType([
     T.StructField("user_activity_key", T.StringType()),

@@ -10,8 +10,9 @@ destroys it.  Every write therefore goes in two steps:
    published.
 
 A run that stops between the steps leaves a staged-but-unpublished entry; the
-next run replays that publish before doing anything else, so no batch is lost
-or doubled.  Marks (high-water marks) are always read from the published
+next write to the table (or :meth:`Warehouse.recover`) replays that publish first,
+so no batch is lost or doubled; one that a later full replacement has overtaken is
+void.  Marks (high-water marks) are always read from the published
 tables, so they never run ahead of published data.  Only one writer per
 warehouse is assumed.
 
@@ -32,8 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMN = "created_date"
-# A batch at most this many rows has its keys broadcast to the target scan.
-BROADCAST_ROW_LIMIT = 1_000_000
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 _JOURNAL_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -45,6 +45,8 @@ _JOURNAL_SCHEMA = T.StructType([
     # Order of the entries: files appended to the journal are read back in no
     # particular order, and replays must run oldest first.
     T.StructField("seq", T.LongType()),
+    # Folder names of the days that lose all their rows, separated by commas.
+    T.StructField("emptied", T.StringType()),
 ])
 
 
@@ -64,6 +66,8 @@ class Warehouse:
         # its only writer, so it is read once and then kept in step in memory.
         self._entries = sorted((r.asDict() for r in self._journal().collect()), key=lambda e: e["seq"])
         self._unwritten: list[tuple] = []
+        # Rows that the latest delete_insert of each table replaced.
+        self.replaced_rows: dict[str, int] = {}
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -99,6 +103,14 @@ class Warehouse:
             df = df.drop(PARTITION_COLUMN)
         return df
 
+    def read_days(self, name: str, schema: T.StructType, days: list) -> DataFrame:
+        """The rows of some days (no rows when the table was never written), with the day
+        column; Spark opens these days' folders only."""
+        df = self.read(name, schema, keep_partition_column=True)
+        if df is None:
+            return with_partition_column(self.spark.createDataFrame([], schema))
+        return df.where(_in_days(days))
+
     def exists(self, name: str) -> bool:
         return any(e["table_name"] == name and e["state"] == "published" for e in self._entries)
 
@@ -109,7 +121,7 @@ class Warehouse:
         except AnalysisException:
             return self.spark.createDataFrame([], _JOURNAL_SCHEMA)
 
-    def _record(self, name, load_id, state, staged_path, partitioned, full_replace) -> None:
+    def _record(self, name, load_id, state, staged_path, partitioned, full_replace, emptied="") -> None:
         """Add a journal entry.
 
         A 'published' entry is only buffered: it is written together with the
@@ -118,7 +130,8 @@ class Warehouse:
         partitions with the same rows and so changes nothing.
         """
         last = self._entries[-1]["seq"] if self._entries else 0
-        row = (name, load_id, state, staged_path, partitioned, full_replace, max(time.time_ns(), last + 1))
+        row = (name, load_id, state, staged_path, partitioned, full_replace, max(time.time_ns(), last + 1),
+               emptied)
         self._entries.append(dict(zip(_JOURNAL_SCHEMA.fieldNames(), row)))
         self._unwritten.append(row)
         if state != "published":
@@ -137,34 +150,26 @@ class Warehouse:
         rows.coalesce(1).write.mode("append").parquet(self._journal_path())
         self._unwritten = []
 
-    def pending_publishes(self) -> list[dict]:
-        """Staged loads whose publish has not been recorded as finished."""
+    def pending_publishes(self, name: str | None = None) -> list[dict]:
+        """Staged loads whose publish was neither finished nor overtaken by a full replacement."""
         done = {(e["table_name"], e["load_id"]) for e in self._entries if e["state"] == "published"}
+        replaced = {e["table_name"]: e["seq"] for e in self._entries if e["full_replace"]}
         return [e for e in self._entries
-                if e["state"] == "staged" and (e["table_name"], e["load_id"]) not in done]
+                if e["state"] == "staged" and (e["table_name"], e["load_id"]) not in done
+                and e["seq"] >= replaced.get(e["table_name"], 0) and name in (None, e["table_name"])]
 
-    def recover(self) -> list[str]:
-        """Replay every unfinished publish; returns the tables that were repaired."""
+    def recover(self, name: str | None = None) -> list[str]:
+        """Replay every unfinished publish (of one table, if named); returns the tables repaired."""
         repaired = []
-        for entry in self.pending_publishes():
-            self._publish(entry["table_name"], entry["load_id"], entry["staged_path"],
-                          entry["partitioned"], entry["full_replace"])
-            repaired.append(entry["table_name"])
+        for e in self.pending_publishes(name):
+            self._publish(e["table_name"], e["load_id"], e["staged_path"], e["partitioned"], e["full_replace"],
+                          e["emptied"])
+            repaired.append(e["table_name"])
         self.flush()
         return repaired
 
     # ----------------------------------------------------------------- writes
-    def _stage_and_publish(self, name: str, contents: DataFrame, partitioned: bool,
-                           full_replace: bool) -> None:
-        load_id = uuid.uuid4().hex
-        staged_path = f"{self.root}/_pending/{name}/{load_id}"
-        self._fault("before_stage", name)
-        contents.write.mode("overwrite").parquet(staged_path)
-        self._record(name, load_id, "staged", staged_path, partitioned, full_replace)
-        self._fault("after_stage", name)
-        self._publish(name, load_id, staged_path, partitioned, full_replace)
-
-    def _publish(self, name, load_id, staged_path, partitioned, full_replace) -> None:
+    def _publish(self, name, load_id, staged_path, partitioned, full_replace, emptied="") -> None:
         staged = self.spark.read.parquet(staged_path)
         if partitioned:
             # Adaptive rebalancing on the partition column: small days share a
@@ -180,13 +185,29 @@ class Warehouse:
             writer = writer.partitionBy(PARTITION_COLUMN).option("partitionOverwriteMode", mode)
         self._fault("during_publish", name)
         writer.parquet(self.path(name))
+        for day in filter(None, (emptied or "").split(",")):
+            # A dynamic overwrite leaves days alone that it has no rows for.
+            nothing = self.spark.createDataFrame([], staged.drop(PARTITION_COLUMN).schema)
+            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{PARTITION_COLUMN}={day}")
         self._fault("after_publish", name)
-        self._record(name, load_id, "published", staged_path, partitioned, full_replace)
+        self._record(name, load_id, "published", staged_path, partitioned, full_replace, emptied)
 
     def replace(self, name: str, df: DataFrame, partitioned: bool = True) -> None:
         """Replace the whole table with ``df``."""
-        contents = with_partition_column(df) if partitioned else df
-        self._stage_and_publish(name, contents, partitioned, full_replace=True)
+        path = f"{self.root}/_pending/{name}/{uuid.uuid4().hex}"
+        self._fault("before_stage", name)
+        (with_partition_column(df) if partitioned else df).write.parquet(path)
+        self._publish_staged(name, path, partitioned=partitioned)
+
+    def rewrite_days(self, name: str, days: list, contents: DataFrame) -> None:
+        """Make ``contents`` the rows of ``days``; all its rows must be of these days.
+
+        ``contents`` may read the table itself: it is written elsewhere first.
+        """
+        self._fault("before_stage", name)
+        _, path, _, filled = self._materialise(name, with_partition_column(contents))
+        emptied = [_NULL_DAY if d is None else d.isoformat() for d in set(days) - set(filled)]
+        self._publish_staged(name, path, full_replace=not self.exists(name), emptied=",".join(sorted(emptied)))
 
     def delete_insert(self, name: str, batch: DataFrame, keys: list[str],
                       schema: T.StructType, days_may_move: bool = False) -> int:
@@ -196,72 +217,51 @@ class Warehouse:
         it the staged copy of a first load).  Only the days that hold batch rows,
         or rows the batch replaces, are read back (partition-pruned by a literal
         day list) and rewritten.  Returns the number of batch rows; 0 means
-        nothing was written.
+        nothing was written.  How many rows they replaced is counted in the same
+        write and kept in ``replaced_rows``.
 
         A reading's creation time is set once by the source, so a key's day
         never changes and the replaced versions sit on the batch's own days.
         ``days_may_move=True`` drops that assumption: the key and day columns
         of the rest of the table are then scanned for older versions.
         """
-        staged_batch, path, n, batch_days = self._materialise(name, with_partition_column(batch))
-        target = self.read(name, schema)
+        self.recover(name)
+        staged_batch, path, n, days = self._materialise(name, with_partition_column(batch))
+        self.replaced_rows[name] = 0
+        if not self.exists(name):
+            self._publish_staged(name, path)
+            return n
         if n == 0:
-            if target is None:
-                self._publish_staged(name, path, full_replace=True)
             return 0
-        if target is None:
-            self._publish_staged(name, path, full_replace=True)
-            return n
         # The day column comes from the folder names, so filters on it prune
         # whole partitions instead of reading the table.
-        target_p = self.read(name, schema, keep_partition_column=True)
-        batch_keys = staged_batch.select(*keys).distinct()
-        if n <= BROADCAST_ROW_LIMIT:
-            batch_keys = F.broadcast(batch_keys)
-        # Versions the batch replaces normally sit on the batch's own days; any
-        # that moved elsewhere are found by a scan of the key and day columns.
-        moved = []
+        target = self.read(name, schema, keep_partition_column=True)
+        batch_keys = staged_batch.select(*keys).distinct().withColumn("_taken", F.lit(True))
         if days_may_move:
-            moved = [r[PARTITION_COLUMN] for r in
-                     target_p.where(~_in_days(batch_days)).join(batch_keys, keys, "left_semi")
+            days += [r[PARTITION_COLUMN] for r in
+                     target.where(~_in_days(days)).join(batch_keys, keys, "left_semi")
                      .select(PARTITION_COLUMN).distinct().collect()]
-        days = batch_days + moved
-        kept = target_p.where(_in_days(days)).join(batch_keys, keys, "left_anti")
-        if moved:
-            still = {r[PARTITION_COLUMN] for r in
-                     kept.where(_in_days(moved)).select(PARTITION_COLUMN).distinct().collect()}
-            if set(moved) - still:
-                # A day would become empty, which a dynamic overwrite cannot
-                # express: rewrite the whole table instead.
-                survivors = target.join(batch_keys, keys, "left_anti").unionByName(
-                    staged_batch.drop(PARTITION_COLUMN))
-                self.replace(name, self.checkpoint_batch(name, survivors))
-                return n
-        self._stage_and_publish(name, kept.unionByName(staged_batch, allowMissingColumns=True),
-                                partitioned=True,
-                                full_replace=False)
+        found = Observation(f"replaced_{uuid.uuid4().hex[:8]}")
+        old = target.where(_in_days(days)).join(batch_keys, keys, "left").observe(
+            found, F.count("_taken").alias("rows"))
+        self.rewrite_days(name, days, old.where("_taken IS NULL").drop("_taken").unionByName(
+            staged_batch, allowMissingColumns=True))
+        self.replaced_rows[name] = int(found.get.get("rows") or 0)
         return n
 
     def delete_keys(self, name: str, keys_df: DataFrame, keys: list[str],
                     schema: T.StructType) -> int:
         """Delete the rows whose keys appear in ``keys_df``; returns rows removed."""
-        target = self.read(name, schema)
-        if target is None:
+        self.recover(name)
+        if not self.exists(name):
             return 0
-        target_p = self.read(name, schema, keep_partition_column=True)
+        target = self.read(name, schema, keep_partition_column=True)
         doomed = keys_df.select(*keys).distinct()
-        per_day = target_p.join(doomed, keys, "left_semi").groupBy(PARTITION_COLUMN).count().collect()
-        removed = sum(r["count"] for r in per_day)
-        if removed == 0:
-            return 0
+        per_day = target.join(doomed, keys, "left_semi").groupBy(PARTITION_COLUMN).count().collect()
         days = [r[PARTITION_COLUMN] for r in per_day]
-        kept = target_p.where(_in_days(days)).join(doomed, keys, "left_anti")
-        still = {r[PARTITION_COLUMN] for r in kept.select(PARTITION_COLUMN).distinct().collect()}
-        if set(days) - still:
-            self.replace(name, self.checkpoint_batch(name, target.join(doomed, keys, "left_anti")))
-            return removed
-        self._stage_and_publish(name, kept, partitioned=True, full_replace=False)
-        return removed
+        if days:
+            self.rewrite_days(name, days, target.where(_in_days(days)).join(doomed, keys, "left_anti"))
+        return sum(r["count"] for r in per_day)
 
     def _materialise(self, name: str, df: DataFrame) -> tuple[DataFrame, str, int, list]:
         """Write ``df`` under ``_pending``; its row count and days are observed
@@ -275,11 +275,12 @@ class Warehouse:
         days = [None if d == "" else date.fromisoformat(d) for d in (m["days"] or [])]
         return self.spark.read.schema(df.schema).parquet(path), path, int(m["rows"]), days
 
-    def _publish_staged(self, name: str, path: str, full_replace: bool) -> None:
+    def _publish_staged(self, name: str, path: str, partitioned: bool = True, full_replace: bool = True,
+                        emptied: str = "") -> None:
         load_id = path.rsplit("/", 1)[-1]
-        self._record(name, load_id, "staged", path, True, full_replace)
+        self._record(name, load_id, "staged", path, partitioned, full_replace, emptied)
         self._fault("after_stage", name)
-        self._publish(name, load_id, path, True, full_replace)
+        self._publish(name, load_id, path, partitioned, full_replace, emptied)
 
     def checkpoint_batch(self, name: str, batch: DataFrame) -> DataFrame:
         """Materialise a batch in the warehouse folder and read it back.
@@ -304,6 +305,11 @@ def _in_days(days: list) -> F.Column:
     return F.coalesce(cond, F.lit(False))
 
 
+def days_of(df: DataFrame) -> list:
+    """The creation days of some rows: one entry per calendar day."""
+    return [r[0] for r in df.select(F.to_date("created_time")).distinct().collect()]
+
+
 def with_partition_column(df: DataFrame) -> DataFrame:
     if PARTITION_COLUMN in df.columns:
         return df

@@ -23,7 +23,7 @@ from ..operators.feed import payload_has_value
 from ..operators.incremental import latest_per_key
 from ..operators.timeline import exact_quantile_by_group, sessionize
 from ..session import prepare_session, warehouse_root
-from ..sources.warehouse import Warehouse
+from ..sources.warehouse import Warehouse, days_of, with_partition_column
 
 FEED_FILE = "result_changes.parquet"
 
@@ -46,18 +46,16 @@ def drain(stream: DataFrame, process, checkpoint: str) -> None:
 
 
 def upsert_latest(wh: Warehouse, name: str, batch: DataFrame, keys: list[str], order: list[str],
-                  schema: T.StructType) -> int:
+                  schema: T.StructType) -> None:
     """Merge a batch so that each key keeps its greatest version by ``order``.
 
-    Stored rows of the batch's keys compete with the batch rows; an older or
-    replayed change never replaces a newer stored one.
+    Stored rows of the batch's days compete with the batch rows; an older or
+    replayed change never replaces a newer stored one.  Other days are not read.
     """
-    batch = latest_per_key(batch, keys, order)
-    current = wh.read(name, schema)
-    if current is not None:
-        rivals = current.join(batch.select(*keys), keys, "left_semi")
-        batch = latest_per_key(rivals.unionByName(batch), keys, order)
-    return wh.delete_insert(name, batch, keys, schema)
+    days = days_of(batch)
+    if days or not wh.exists(name):
+        rivals = wh.read_days(name, schema, days).unionByName(with_partition_column(batch))
+        wh.rewrite_days(name, days, latest_per_key(rivals, keys, order))
 
 
 class _Job:
@@ -133,6 +131,38 @@ def stream_activity_upsert(spark: SparkSession, feed_dir: str, root: str | None
     return job.wh.read(schemas.FACT_TABLE, STREAM_FACT).drop("_change_id")
 
 
+LATEST_DELETES = "latest_deletes"
+DELETE_MARKS = T.StructType([schemas.RESULT_CHANGES[c]
+                             for c in ("app_result_id", "created_time", "modified_time", "change_id")])
+
+
+def upsert_live(wh: Warehouse, changes: DataFrame) -> None:
+    """Merge feed changes into the fact; a delete voids every older change of its reading.
+
+    The latest delete of each reading is kept in a table of its own.  An older change that
+    comes after its delete is compared with it and stays out; a newer one counts.
+    """
+    upsert_latest(wh, LATEST_DELETES, changes.where(F.col("op") == "delete").select(*DELETE_MARKS.fieldNames()),
+                  ["app_result_id"], ["modified_time", "change_id"], DELETE_MARKS)
+    days = days_of(changes)
+    gone = wh.read_days(LATEST_DELETES, DELETE_MARKS, days).select(
+        "app_result_id", F.struct(as_instant("modified_time"), "change_id").alias("_gone"))
+    rivals = wh.read_days(schemas.FACT_TABLE, STREAM_FACT, days).unionByName(
+        with_partition_column(activity_changes(changes)))
+    newest = latest_per_key(rivals, ["user_activity_key"], ["modified_time", "_change_id"])
+    live = newest.join(gone, "app_result_id", "left").where(
+        F.col("_gone").isNull() | (F.struct("modified_time", "_change_id") > F.col("_gone")))
+    wh.rewrite_days(schemas.FACT_TABLE, days, live.drop("_gone"))
+
+
+def stream_activity_upsert_with_deletes(spark: SparkSession, feed_dir: str, root: str | None = None, **kw
+                                        ) -> DataFrame:
+    """The activity fact kept current from the feed, without readings that the source has deleted."""
+    job = _Job(spark, feed_dir, "stream_live_fact", root, **kw)
+    job.run(lambda df, batch_id: upsert_live(job.wh, df))
+    return job.wh.read(schemas.FACT_TABLE, STREAM_FACT).select(*schemas.FACT.fieldNames())
+
+
 # ---------------------------------------------------------------- lateness
 def lateness_report(changes: DataFrame) -> DataFrame:
     """Per (modified day, op): changes, late ones (> 1 hour), max and exact p99 lateness."""

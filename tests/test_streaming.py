@@ -3,6 +3,7 @@ arrival order, and a restart from the checkpoint changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import reference as R
+from activity_warehouse import schemas
 from activity_warehouse.session import prepare_session
 from activity_warehouse.sources.tables import read_source
 from activity_warehouse.sources.warehouse import Warehouse
@@ -34,7 +36,7 @@ def split_feed(spark, small_dir, tmp_path_factory):
     return folder
 
 
-STREAM_JOBS = ["stream_activity_upsert", "stream_dedupe_changes", "stream_latest_reading_state",
+STREAM_JOBS = ["stream_activity_upsert", "stream_activity_upsert_with_deletes", "stream_dedupe_changes", "stream_latest_reading_state",
                "stream_patient_sessions", "stream_heart_rate_windows", "stream_quarantine_bad_changes",
                "stream_hourly_reading_counts", "stream_change_lateness"]
 
@@ -61,3 +63,25 @@ def test_replayed_micro_batch_changes_nothing(spark, small_dir, tmp_path):
     first = R.normalise(R.spark_rows(wh.read("fact", FS.STREAM_FACT)))
     FS.upsert_latest(wh, "fact", batch, keys, order, FS.STREAM_FACT)
     assert R.normalise(R.spark_rows(wh.read("fact", FS.STREAM_FACT))) == first
+
+
+def test_changes_around_a_delete_in_any_order(spark, tmp_path):
+    """Made-up changes of four readings, one micro-batch for each, in several orders of arrival."""
+    prepare_session(spark)
+    t = [dt.datetime(2025, 2, 3, 8, m) for m in range(9)]
+    value, none = (70, None, None, None, None), None
+    rows = [(1, 1, "insert", "steps", t[1], value), (2, 1, "delete", "steps", t[2], none),  # stays deleted
+            (3, 2, "insert", "steps", t[1], value), (4, 2, "delete", "steps", t[2], none),
+            (5, 2, "update", "heart_rate", t[3], value),  # changed again after its delete: the later slug only
+            (6, 3, "delete", "steps", t[4], none), (7, 3, "update", "steps", t[4], value),  # a tie: the greater id is later
+            (8, 4, "update", "steps", t[5], value), (9, 4, "update", "heart_rate", t[6], value)]  # lives on under both
+    feed = spark.createDataFrame([(c, r, op, "IntegerAppResult", slug, 1, t[0], m, m, p) for c, r, op, slug, m, p in rows],
+                                 schemas.RESULT_CHANGES).cache()
+    for i, order in enumerate(([1, 2, 3, 4, 5, 6, 7, 8, 9], [9, 7, 5, 2, 4, 6, 8, 3, 1])):
+        wh = Warehouse(spark, f"{tmp_path}/{i}")
+        for change in order[:5] + order[3:6]:  # some again
+            FS.upsert_live(wh, feed.where(F.col("change_id") == change))
+        FS.upsert_live(wh, feed.where(F.col("change_id").isin(order[5:])))
+        live = wh.read(schemas.FACT_TABLE, FS.STREAM_FACT)
+        assert sorted((r.app_result_id, r.content_slug) for r in live.collect()) == [
+            (2, "heart_rate"), (3, "steps"), (4, "heart_rate"), (4, "steps")]
