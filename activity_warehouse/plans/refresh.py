@@ -10,8 +10,10 @@ again (after :meth:`Warehouse.recover` replays a half-finished publish).
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,8 +179,12 @@ def refresh(spark: SparkSession, app: dict[str, DataFrame], wh: Warehouse, gate:
         result.tables[name] = TableResult(name, batch_rows=n, new_rows=n - wh.replaced_rows[name])
 
     extra = tuple(extra_parent_columns)
-    for spec in schemas.SUBTYPES:
-        loaded(spec.landing_table, land(wh, app, spec, load_id, lookback_seconds, extra_parent_columns=extra))
+    # The landing tables don't depend on each other: their jobs share the cluster.
+    with ThreadPoolExecutor(len(schemas.SUBTYPES)) as pool:
+        batches = [pool.submit(inheritable_thread_target(spark)(land), wh, app, spec, load_id, lookback_seconds,
+                               extra_parent_columns=extra) for spec in schemas.SUBTYPES]
+    for spec, batch in zip(schemas.SUBTYPES, batches):
+        loaded(spec.landing_table, batch.result())
     if not test_layer(list(schemas.LANDING_TABLES), models.LANDING_TESTS):
         wh.flush()
         return result

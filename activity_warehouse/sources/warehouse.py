@@ -23,6 +23,7 @@ days it touches.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from datetime import date
@@ -66,6 +67,8 @@ class Warehouse:
         # its only writer, so it is read once and then kept in step in memory.
         self._entries = sorted((r.asDict() for r in self._journal().collect()), key=lambda e: e["seq"])
         self._unwritten: list[tuple] = []
+        # Different tables may be written at the same time, from threads of one driver.
+        self._lock = threading.Lock()
         # Rows that the latest delete_insert of each table replaced.
         self.replaced_rows: dict[str, int] = {}
 
@@ -129,26 +132,28 @@ class Warehouse:
         replays that latest publish once more, which rewrites the same
         partitions with the same rows and so changes nothing.
         """
-        last = self._entries[-1]["seq"] if self._entries else 0
-        row = (name, load_id, state, staged_path, partitioned, full_replace, max(time.time_ns(), last + 1),
-               emptied)
-        self._entries.append(dict(zip(_JOURNAL_SCHEMA.fieldNames(), row)))
-        self._unwritten.append(row)
+        with self._lock:
+            last = self._entries[-1]["seq"] if self._entries else 0
+            row = (name, load_id, state, staged_path, partitioned, full_replace, max(time.time_ns(), last + 1),
+                   emptied)
+            self._entries.append(dict(zip(_JOURNAL_SCHEMA.fieldNames(), row)))
+            self._unwritten.append(row)
         if state != "published":
             self.flush()
 
     def flush(self) -> None:
         """Write buffered journal entries."""
-        if not self._unwritten:
-            return
-        # Rows are built from literals on the JVM side (no Python worker needed).
-        rows = None
-        for row in self._unwritten:
-            one = self.spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
-                                               for v, f in zip(row, _JOURNAL_SCHEMA.fields)])
-            rows = one if rows is None else rows.unionByName(one)
-        rows.coalesce(1).write.mode("append").parquet(self._journal_path())
-        self._unwritten = []
+        with self._lock:  # appends to one folder must not overlap
+            if not self._unwritten:
+                return
+            # Rows are built from literals on the JVM side (no Python worker needed).
+            rows = None
+            for row in self._unwritten:
+                one = self.spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                                   for v, f in zip(row, _JOURNAL_SCHEMA.fields)])
+                rows = one if rows is None else rows.unionByName(one)
+            rows.coalesce(1).write.mode("append").parquet(self._journal_path())
+            self._unwritten = []
 
     def pending_publishes(self, name: str | None = None) -> list[dict]:
         """Staged loads whose publish was neither finished nor overtaken by a full replacement."""
@@ -165,7 +170,8 @@ class Warehouse:
             self._publish(e["table_name"], e["load_id"], e["staged_path"], e["partitioned"], e["full_replace"],
                           e["emptied"])
             repaired.append(e["table_name"])
-        self.flush()
+        if repaired:
+            self.flush()
         return repaired
 
     # ----------------------------------------------------------------- writes
