@@ -15,7 +15,7 @@ from ..functions.expressions import naive_literal
 from ..operators.readings import slug_readings, valued_readings
 from ..session import prepare_session
 from ..sources.tables import application_tables, read_source
-from .governance import keyed_hash, session_secret
+from .governance import pseudonymise, session_secret
 
 # HyperLogLog size: 2^14 buckets keep the relative error near 0.8% (well inside
 # 5% at three sigma), and small days stay in the sketch's exact list/set modes.
@@ -99,6 +99,12 @@ def daily_profiles(app: dict[str, DataFrame]) -> DataFrame:
     return day_ints.join(day_sleep, ["patient_id", "day"], "full")
 
 
+def fill_with_means(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Give missing measures the mean of those that are there (0 where there are none at all)."""
+    means = rows.agg(*[F.avg(c).alias(c) for c in columns]).first().asDict()
+    return rows.fillna({c: m or 0.0 for c, m in means.items()})
+
+
 FEATURES = ("heart_rate", "steps", "sleep", "stress")
 
 
@@ -106,8 +112,9 @@ def patient_activity_clusters(spark: SparkSession, source_dir: str, k: int = 4,
                               ) -> DataFrame:
     """K-means clusters of patients' average daily profiles, keyed pseudonymously.
 
-    Features are standardised so that steps do not dominate; patients are
-    identified by the same keyed hash as the de-identified activity copy.
+    Features are standardised so that steps do not dominate.  A measure that a patient
+    never recorded counts as average and stays NULL in the result.  Patients have the keys
+    of the de-identified activity copy, which differ on every run unless the session sets a secret.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -115,28 +122,27 @@ def patient_activity_clusters(spark: SparkSession, source_dir: str, k: int = 4,
     prepare_session(spark)
     prof = daily_profiles(application_tables(spark, source_dir))
     per_patient = prof.groupBy("patient_id").agg(
-        *[F.coalesce(F.avg(f), F.lit(0.0)).alias(f) for f in FEATURES], F.count(F.lit(1)).alias("days"))
-    vec = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(per_patient)
+        *[F.avg(f).alias(f) for f in FEATURES], F.count(F.lit(1)).alias("days"))
+    used = [f"_{f}" for f in FEATURES]
+    vec = VectorAssembler(inputCols=used, outputCol="_raw").transform(fill_with_means(
+        per_patient.withColumns({u: F.col(f) for u, f in zip(used, FEATURES)}), used))
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True).fit(vec).transform(vec)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
-    out = model.transform(scaled)
-    secret = session_secret(spark)
-    return out.select(keyed_hash(F.col("patient_id"), secret).alias("patient_key"),
-                      F.col("cluster").cast("int").alias("cluster"), "days", *FEATURES)
+    out = pseudonymise(model.transform(scaled), {"patient_key": "patient_id"}, session_secret(spark))
+    return out.select("patient_key", F.col("cluster").cast("int").alias("cluster"), "days", *FEATURES)
 
 
 def stress_training_rows(app: dict[str, DataFrame]) -> DataFrame:
     """Per (patient, day): that day's profile, last stress so far, and the next reported stress."""
     prof = daily_profiles(app)
     w = Window.partitionBy("patient_id").orderBy("day")
-    prev = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    prev, later = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(1, Window.unboundedFollowing)
     rows = prof.withColumns({
         "last_stress": F.last("stress", ignorenulls=True).over(prev),
-        "label": F.lead("stress").over(w)})
+        "label": F.first("stress", ignorenulls=True).over(later)})
     # The per-patient window runs over a table of one row per active day.
-    return rows.select("patient_id", "day", *[F.coalesce(F.col(f), F.lit(0.0)).alias(f)
-                                              for f in ("heart_rate", "steps", "sleep")],
-                       F.coalesce("last_stress", F.lit(0.0)).alias("last_stress"), "label")
+    measures = ["heart_rate", "steps", "sleep", "last_stress"]
+    return fill_with_means(rows.select("patient_id", "day", *measures, "label"), measures)
 
 
 def stress_level_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

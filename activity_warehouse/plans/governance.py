@@ -1,8 +1,8 @@
 """Analyst and partner exports: pseudonymous copies and grant-scoped row exports.
 
 These shape what leaves the warehouse; they are not an access-control system.
-Secrets are taken from the session configuration (or generated for the run)
-and are never written anywhere.
+Secrets are taken from the session configuration (or generated for the run).  They reach
+the tasks as data, so neither a written table nor a query plan, and so no event log, holds them.
 """
 
 from __future__ import annotations
@@ -35,15 +35,19 @@ def session_secret(spark: SparkSession) -> str:
     return s or secrets.token_hex(32)
 
 
-def keyed_hash(c: F.Column, secret: str) -> F.Column:
-    """Nested keyed SHA-256, H(k || H(k || x)); NULL stays NULL.
+def pseudonymise(rows: DataFrame, keys: dict[str, str], secret: str) -> DataFrame:
+    """Add a pseudonymous key for each column: ``keys`` maps new names to columns.
 
-    Equal inputs give equal keys, and without the secret the key cannot be
-    recomputed from the raw value.
+    The key is a nested keyed SHA-256, H(k || H(k || x)); NULL stays NULL.  Equal inputs
+    give equal keys, and without the secret the key cannot be recomputed from the raw value.
     """
-    k = F.lit(secret)
-    inner = F.sha2(F.concat(k, F.lit("|"), c.cast("string")), 256)
-    return F.when(c.isNotNull(), F.sha2(F.concat(k, F.lit("#"), inner), 256))
+    one_row = rows.sparkSession.createDataFrame([(secret,)], "_k string")
+
+    def key(c: str) -> F.Column:
+        inner = F.sha2(F.concat("_k", F.lit("|"), F.col(c).cast("string")), 256)
+        return F.when(F.col(c).isNotNull(), F.sha2(F.concat("_k", F.lit("#"), inner), 256))
+
+    return rows.crossJoin(F.broadcast(one_row)).withColumns({k: key(c) for k, c in keys.items()}).drop("_k")
 
 
 def labeled_with_patient(app: dict[str, DataFrame]) -> DataFrame:
@@ -75,10 +79,9 @@ def deidentify(labeled: DataFrame, secret: str) -> DataFrame:
     ts = F.regexp_replace(v, r"\+00$", "").try_cast("timestamp_ntz")
     coarse = F.when((F.col("content_slug") == "activity_start") & ts.isNotNull(),
                     render_timestamp(F.date_trunc("hour", ts).cast("timestamp_ntz"))).otherwise(v)
-    return labeled.select(
-        keyed_hash(F.col("user_activity_key"), secret).alias("row_key"),
-        keyed_hash(F.col("patient_id"), secret).alias("patient_key"),
-        "content_slug", "content_name",
+    keyed = pseudonymise(labeled, {"row_key": "user_activity_key", "patient_key": "patient_id"}, secret)
+    return keyed.select(
+        "row_key", "patient_key", "content_slug", "content_name",
         F.date_trunc("hour", "created_time").alias("created_hour"),
         coarse.alias("value"))
 
