@@ -34,14 +34,24 @@ def full_model(app: dict[str, DataFrame]) -> dict[str, DataFrame]:
             schemas.FACT_TABLE: models.fact_rows(staging)}
 
 
+def _report(wh: Warehouse, name: str, rows: DataFrame) -> None:
+    """Add rows to a report kept beside the warehouse's tables."""
+    rows.coalesce(1).write.mode("append").parquet(wh.path(name))
+
+
+LOADS, TESTS = "load_report", "test_report"
+
+
 # ------------------------------------------------------------------ landing
 def _land_job(spark: SparkSession, source_dir: str, spec: schemas.Subtype, root=None) -> DataFrame:
     prepare_session(spark)
     wh = _warehouse(spark, spec.landing_table, root)
     app = application_tables(spark, source_dir)
     load_id = uuid.uuid4().hex
-    rf.land(wh, app, spec, load_id)
+    n = rf.land(wh, app, spec, load_id)
     wh.flush()
+    _report(wh, LOADS, spark.createDataFrame([(spec.landing_table, load_id, n)],
+                                             "table_name string, load_id string, batch_rows long"))
     landed = wh.read(spec.landing_table, schemas.landing_schema(spec))
     failures = run_tests({spec.landing_table: landed},
                          [t for t in models.LANDING_TESTS if t.table_name == spec.landing_table])
@@ -50,19 +60,19 @@ def _land_job(spark: SparkSession, source_dir: str, spec: schemas.Subtype, root=
     return landed
 
 
-def land_integer_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def land_integer_results(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Extract changed integer readings and upsert them into their landing table."""
-    return _land_job(spark, source_dir, schemas.INTEGER)
+    return _land_job(spark, source_dir, schemas.INTEGER, root)
 
 
-def land_datetime_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def land_datetime_results(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Extract changed date-time readings and upsert them into their landing table."""
-    return _land_job(spark, source_dir, schemas.DATETIME)
+    return _land_job(spark, source_dir, schemas.DATETIME, root)
 
 
-def land_range_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def land_range_results(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Extract changed range readings and upsert them into their landing table."""
-    return _land_job(spark, source_dir, schemas.RANGE)
+    return _land_job(spark, source_dir, schemas.RANGE, root)
 
 
 def landing_row_counts(spark: SparkSession, source_dir: str, mark: str | None = None) -> DataFrame:
@@ -85,17 +95,23 @@ def landing_row_counts(spark: SparkSession, source_dir: str, mark: str | None =
 
 
 # ------------------------------------------------------------------ models
-def build_user_activity_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land all three subtypes, then build the staging table (first run)."""
+def build_user_activity_staging(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land all three subtypes, then build and test the staging table (first run).
+
+    The outcome of each test goes to a report beside the table; a refresh goes no further
+    than staging when one fails.
+    """
     prepare_session(spark)
-    wh = _warehouse(spark, "staging")
+    wh = _warehouse(spark, "staging", root)
     app = application_tables(spark, source_dir)
     load_id = uuid.uuid4().hex
     for spec in schemas.SUBTYPES:
         rf.land(wh, app, spec, load_id)
     rf.build_staging(wh)
     wh.flush()
-    return wh.read(schemas.STAGING_TABLE, schemas.STAGING)
+    staging = wh.read(schemas.STAGING_TABLE, schemas.STAGING)
+    _report(wh, TESTS, test_report(run_tests({schemas.STAGING_TABLE: staging}, models.STAGING_TESTS), spark))
+    return staging
 
 
 def build_content_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
