@@ -29,6 +29,9 @@ NGRAM, PART = 3, 128
 LEAST_WORDS = 4
 #: Words kept on each side of a seed.
 REACH = PART + PART // 4
+#: Of equal seeds within so many words, the first one's passage does for all.
+NEAR = PART // 4
+BATCH = 1 << 15
 MISMATCH, GAP = 0.5, 0.5
 LEAST_SCORE = 0.5
 
@@ -101,18 +104,22 @@ def find_leaks(documents: DataFrame, items: DataFrame, least: float = LEAST_SCOR
             at, short = first[hit], found.hashes.astype(np.uint32)
             rows = found.rows[at]
             begin = np.searchsorted(found.rows, rows)
-            low = np.maximum(at - REACH, begin)
-            high = np.minimum(at + REACH, np.searchsorted(found.rows, rows, side="right"))
-            yield pa.record_batch([
-                batch.column("doc_id").take(pa.array(rows)), pa.array(hashes[hit].view(np.int64)),
-                pa.array(at - begin), pa.array(low - begin),
-                pa.array([short[a:b].tobytes() for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
-                names=["doc_id", "gram", "at", "low", "passage"])
+            _, once = np.unique(np.stack([rows, (at - begin) // NEAR, hashes[hit].view(np.int64)]), axis=1, return_index=True)
+            for k in range(0, len(once), BATCH):
+                use = once[k:k + BATCH]
+                here, start = at[use], begin[use]
+                low = np.maximum(here - REACH, start)
+                high = np.minimum(here + REACH + NEAR, np.searchsorted(found.rows, rows[use], side="right"))
+                yield pa.record_batch([
+                    batch.column("doc_id").take(pa.array(rows[use])), pa.array(hashes[hit[use]].view(np.int64)),
+                    pa.array(here - start), pa.array(low - start),
+                    pa.array([short[a:b].tobytes() for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
+                    names=["doc_id", "gram", "at", "low", "passage"])
 
     near = texts.where("doc_id is not null").mapInArrow(
         passages, "doc_id long, gram long, at long, low long, passage binary")
     # Seeds of one copy point to about the same start; one passage of each will do.
-    start = F.floor((F.col("at") - F.col("place")) / (PART // 4))
+    start = F.floor((F.col("at") - F.col("place")) / NEAR)
     pairs = near.join(seeds, "gram").groupBy("doc_id", "item_id", "part", start.alias("start")).agg(
         F.min(F.struct("at", "low", "passage")).alias("p")).select("doc_id", "item_id", "part", "p.low", "p.passage")
 

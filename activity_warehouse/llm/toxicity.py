@@ -180,6 +180,22 @@ def score_documents(documents: DataFrame, lexicon: Lexicon, id_col: str = "doc_i
         score, "doc_id long, score double")
 
 
+def score_column(text: Column, lexicon: Lexicon) -> Column:
+    """The score as a column, to filter rows in the pass that reads them.  Null and empty
+    texts score as texts of no words."""
+    spark = SparkSession.active()
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(tuple(lexicon))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        known = Lexicon(*shared.value)
+        rows = np.array([measures(t.as_py(), known) for t in texts]).reshape(-1, 3)
+        return pa.array(probability(rows, known.curve), pa.float64())
+
+    return score(text)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for measuring and never learned from."""
     return F.crc32(doc_id.cast("string")) % 3 == 1

@@ -94,6 +94,12 @@ def test_last_words_of_a_long_item_are_no_leak(spark):
     assert {r.doc_id for r in decontamination.find_leaks(docs, items).collect()} == {1}
 
 
+def test_leaks_in_a_long_text_of_one_word(spark):
+    docs = spark.createDataFrame([(0, "a " * 2_000_000), (1, "b " * 50)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a a a a a a")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(docs, items).collect()] == [(0, 1, 1.0, 0)]
+
+
 def test_empty_tables(spark, rows):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
