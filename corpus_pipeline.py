@@ -1,6 +1,8 @@
 """From raw documents to piece ids: the training-data operators in a row.
 
-Each stage takes what the one before it kept, written as Parquet and read again.
+Each stage takes what the one before it kept, written as Parquet and read again.  Empty and
+null texts pass all stages but that for near duplicates, which leaves them alone too; rows
+that repeat an id share its fate; empty tables stay empty; further columns are kept.
 """
 
 from __future__ import annotations
@@ -15,8 +17,7 @@ from activity_warehouse.session import warehouse_root
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxicity threshold; the labels of the source folder teach the lexicon."""
-    scores = toxicity.score_documents(docs, toxicity.lexicon_for(spark, sf_dir))
-    return _without(docs, scores.where(F.col("score") >= toxicity.THRESHOLD))
+    return docs.where(toxicity.score_column(F.col("text"), toxicity.lexicon_for(spark, sf_dir)) < toxicity.THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +32,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, their secrets masked and their lengths brought up to date."""
-    found = secret_scan.scan(docs, secret_scan.clearing_limits(docs))
-    masked = found.withColumn("text", secret_scan.mask(F.col("text"), F.col("secrets")))
-    return masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(
-        F.col("n_chars")).cast("long")).select(docs.columns)
+    found = secret_scan.scan(docs.select("text", F.struct("*").alias("row")), secret_scan.clearing_limits(docs))
+    # One evaluation gives both the masked text and its length.
+    both = F.transform(F.array(secret_scan.mask(F.col("text"), F.col("secrets"))),
+                       lambda t: F.struct(t.alias("text"), F.length(t).cast("long").alias("n_chars")))[0]
+    found = found.withColumn("masked", F.when(F.size("secrets") > 0, both))
+    changed = {c: F.coalesce(F.col("masked")[c], F.col("row")[c]) for c in ("text", "n_chars")}
+    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
