@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from activity_warehouse.operators.feed import dedupe
 from activity_warehouse.operators.incremental import (changed_since, delete_insert, high_water_mark,
                                                       latest_per_key, merge_upsert)
 from activity_warehouse.plans import refresh as rf
-from activity_warehouse.plans.source_jobs import application_as_of
+from activity_warehouse.plans.source_jobs import application_as_of, application_at, store_versions
 from activity_warehouse.plans.warehouse_jobs import full_model
 from activity_warehouse.session import prepare_session
 from activity_warehouse.sources.tables import read_source
@@ -143,3 +144,15 @@ def test_delete_insert_handles_a_key_that_moves_day(spark, scratch):
     same_day = spark.createDataFrame([(2, dt.datetime(2025, 2, 4, 11), "b2")], schema)
     wh.delete_insert("t", same_day, ["k"], st)
     assert sorted((r.k, r.v) for r in wh.read("t", st).collect()) == [(1, "a2"), (2, "b2")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stored_versions_give_the_state_of_any_instant(spark, scratch, folder):
+    prepare_session(spark)
+    feed = read_source(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "result_changes")
+    versions = store_versions(Warehouse(spark, scratch), feed)
+    for cut in ("2025-02-04 00:00:00", "2025-02-20 00:00:00", "2025-03-07 00:00:00"):
+        want, got = application_as_of(feed, cut), application_at(versions, cut)
+        for name in want:
+            assert want[name].count() == got[name].count() > 0
+            assert want[name].exceptAll(got[name]).isEmpty()
