@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from activity_warehouse.llm import decontamination, jaccard_join, passage_windows
@@ -60,6 +61,35 @@ def test_shared_passages_pair_all_holders(spark, rows):
             assert 85 <= r.start_word <= 112 and 138 <= r.end_word <= 165 and r.other_id in holders
 
 
+def test_compact_windows_match_brute_force():
+    rng = np.random.default_rng(1)
+    hashes, rows = rng.integers(0, 40, 600, dtype=np.uint64) << np.uint64(40), np.repeat([0, 2, 5], [200, 30, 370])
+    want = set()
+    for p, h in enumerate(hashes):
+        first = last = p
+        while first and rows[first - 1] == rows[p] and hashes[first - 1] > h:
+            first -= 1
+        while last + 1 < len(rows) and rows[last + 1] == rows[p] and hashes[last + 1] >= h:
+            last += 1
+        if last - first + 1 >= passage_windows.LEAST_TOKENS:
+            want.add((p, first, last))
+    found = passage_windows.compact_windows(hashes, rows)
+    assert set(zip(found.places.tolist(), found.first.tolist(), found.last.tolist())) == want
+
+
+def test_passages_with_a_word_added_or_behind_fragments(spark):
+    rng = random.Random(10)
+    rows, passages = [], [_text(rng, 70).split() for _ in range(40)]
+    for k, p in enumerate(passages):
+        # Made up: the smallest ids hold fragments; then a whole passage, and one with a word added.
+        texts = [p[:30], p[20:50], p[40:], p, p[:35] + ["added"] + p[35:]]
+        rows += [(1000 * i + k, f"{_text(rng, 60)} {' '.join(t)} {_text(rng, 60)}") for i, t in enumerate(texts)]
+    found = passage_windows.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(r.doc_id, r.other_id) for r in found}
+    assert pairs <= {(a + k, b + k) for k in range(40) for a, b in ((3000, 4000), (4000, 3000))}
+    assert len(pairs) >= 2 * 38
+
+
 def test_leaks_exact_and_edited(spark):
     rng = random.Random(7)
     item, long_item = _text(rng, 40), _text(rng, 300)
