@@ -2,10 +2,11 @@
 
 Assignments to names like ``password``, cloud access keys and long hexadecimal runs are
 found by pattern.  Other long tokens face a battery of randomness tests for the alphabet
-they seem to be written in: uniformity (chi-squared), runs, and serial correlation.
-Tokens that the tests expose as ordered (names, paths, numbered words) are cleared, with
-the false-discovery rate held at ``RATE`` within each band of lengths, since short tokens
-give the tests little to go by; those left count as secrets.
+they seem to be written in: uniformity (chi-squared, and the rank of letters by how common
+they are), runs, and serial correlation.  Tokens that look ordered (names, paths, numbered
+words) are left alone.  How much disorder a secret needs follows from the table: in each
+band of lengths, ordinary tokens may make up a share of ``RATE`` of those flagged, since
+short tokens give the tests little to go by.
 
 Everything is built from column functions, so texts never leave the JVM.
 """
@@ -13,6 +14,7 @@ Everything is built from column functions, so texts never leave the JVM.
 from __future__ import annotations
 
 from functools import reduce
+from math import log10
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,12 +25,26 @@ ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 #: In the order that breaks ties between spans with the same start.
 KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"(?<![0-9a-f])[0-9a-f]{24,}"}
 LEAST_ASSIGNED = 6
-#: A token of 20 characters or more that holds a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
-#: Hexadecimal, base 36, base 62 and base 64 are the first 16, 36, 62 and 64 of these.
-ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/"
+#: A token of 20 characters or more.
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+#: Digits, then letters from common to rare ones, in either case, then signs.
+ALPHABET = "0123456789etaoinsrhldcumfpgwybvkxjqzETAOINSRHLDCUMFPGWYBVKXJQZ+/"
+#: Where the groups of characters that are counted begin and end in the alphabet.
+GROUPS = (0, 10, 23, 36, 49, 62, 64)
+#: Encodings by pattern: the groups' characters that each uses, and the place that halves them.
+ENCODINGS = {
+    "^([0-9a-f]+|[0-9A-F]+)$": ((10, 4, 2, 0, 0, 0), 8),
+    "^([a-z]+|[A-Z]+)$": ((0, 13, 13, 0, 0, 0), 23),
+    "^([0-9a-z]+|[0-9A-Z]+)$": ((10, 13, 13, 0, 0, 0), 18),
+    "^[A-Za-z]+$": ((0, 13, 13, 13, 13, 0), 36),
+    "^[0-9A-Za-z]+$": ((10, 13, 13, 13, 13, 0), 31),
+    "": ((10, 13, 13, 13, 13, 2), 32),
+}
 BANDS = (20, 28, 40, 64, 128)
-RATE = 0.05
+#: Random tokens are missed at ``LEAST_LIMIT`` where ordinary ones don't call for more.
+RATE, LEAST_LIMIT = 0.05, 0.05
+#: The step of p-values that ends at one half.
+HALF = -3
 MASK = "<SECRET>"
 _SPAN = "array<struct<start:int,end:int,text:string>>"
 
@@ -63,39 +79,53 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * F.pow(z, 3)))
 
 
+def _count_between(codes: Column, low: int, end: int) -> Column:
+    return F.size(F.filter(codes, lambda c: (c >= low) & (c < end))).cast("double")
+
+
 def disorder(token: Column) -> Column:
-    """How well a token passes for random: the least p-value of the tests, times their number."""
-    size = (F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36)
-            .when(token.rlike("^[0-9A-Za-z]+$"), 62).otherwise(64))
-    plain = F.when(size <= 36, F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
+    """How well a token passes for random: the p-value of the test that it does worst in, corrected
+    for their number.  Random tokens have any value from 0 to 1 alike, ordered ones small values."""
+    encoding = reduce(lambda other, e: F.when(token.rlike(e[0]), F.struct(
+        F.array(*(F.lit(float(n)) for n in e[1][0])).alias("sizes"), F.lit(e[1][1]).alias("half"))).otherwise(other),
+        list(ENCODINGS.items())[::-1], F.lit(None))
+    plain = F.when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), F.lower(token)).otherwise(F.translate(token, "-_", "+/"))
+    hexadecimal = token.rlike(next(iter(ENCODINGS)))
 
     def tests(x: Column) -> Column:
-        n, k, codes = x["n"], x["k"], x["codes"]
-        bins = F.least(F.greatest(F.floor(n / 5), F.lit(2)), F.lit(16)).cast("int")
-        counts = F.transform(F.sequence(F.lit(0), bins - 1), lambda b: F.size(
-            F.filter(codes, lambda c: F.floor(c * bins / k) == b)).cast("double"))
-        free = bins - 1
-        chi = F.aggregate(counts, F.lit(0.0), lambda a, c: a + c * c) * bins / n - n
-        uniform = (F.pow(chi / free, 1 / 3) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
+        n, sizes, codes = x["n"], x["encoding"]["sizes"], x["codes"]
+        total = F.aggregate(sizes, F.lit(0.0), lambda a, s: a + s)
+        free = F.size(F.filter(sizes, lambda s: s > 0)) - 1
+        counts = [_count_between(codes, low, end) for low, end in zip(GROUPS, GROUPS[1:])]
+        chi = reduce(lambda a, b: a + b, [F.when(sizes[k] > 0, c * c * total / (sizes[k] * n)).otherwise(0.0)
+                                          for k, c in enumerate(counts)]) - n
+        uniform = (F.pow(F.greatest(chi, F.lit(0.0)) / free, 1 / 3) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
+
+        # Ranks of random letters have mean 12.5 and deviation 7.5; words use common letters more.
+        ranks = F.transform(F.filter(codes, lambda c: (c >= 10) & (c < 62)), lambda c: (c - 10) % 26)
+        common = F.when((F.size(ranks) > 0) & ~x["hexadecimal"], (12.5 * F.size(ranks) - F.aggregate(
+            ranks, F.lit(0.0), lambda a, r: a + r)) / (7.5 * F.sqrt(F.size(ranks)))).otherwise(-8.0)
 
         pairs = F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, F.lit(2), n - 1), lambda a, b: F.struct(
             a.alias("a"), b.alias("b")))
-        high = F.size(F.filter(codes, lambda c: c >= k / 2)).cast("double")
-        low = n - high
-        expected = 1 + 2 * high * low / n
+        half = x["encoding"]["half"]
+        high = F.size(F.filter(codes, lambda c: c >= half)).cast("double")
+        expected = 1 + 2 * high * (n - high) / n
         variance = (expected - 1) * (expected - 2) / (n - 1)
-        runs = 1 + F.size(F.filter(pairs, lambda p: (p["a"] >= k / 2) != (p["b"] >= k / 2)))
+        runs = 1 + F.size(F.filter(pairs, lambda p: (p["a"] >= half) != (p["b"] >= half)))
         in_runs = F.when(variance > 0, (runs - expected) / F.sqrt(variance)).otherwise(8.0)
 
         mean = F.aggregate(codes, F.lit(0.0), lambda a, c: a + c) / n
         spread = F.aggregate(codes, F.lit(0.0), lambda a, c: a + (c - mean) * (c - mean))
         together = F.aggregate(pairs, F.lit(0.0), lambda a, p: a + (p["a"] - mean) * (p["b"] - mean))
         serial = F.when(spread > 0, (together / spread + 1 / n) * F.sqrt(n.cast("double"))).otherwise(8.0)
-        return F.least(F.lit(1.0), 3 * F.least(
-            _upper_tail(uniform), 2 * _upper_tail(F.abs(in_runs)), 2 * _upper_tail(F.abs(serial))))
+        worst = F.least(_upper_tail(uniform), _upper_tail(common), 2 * _upper_tail(F.abs(in_runs)),
+                        2 * _upper_tail(F.abs(serial)), F.lit(0.9999))
+        return -F.expm1(4 * F.log1p(-worst))
 
     codes = F.transform(F.split(plain, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    one = F.array(F.struct(F.length(token).alias("n"), size.alias("k"), codes.alias("codes")))
+    one = F.array(F.struct(F.length(token).alias("n"), encoding.alias("encoding"), hexadecimal.alias("hexadecimal"),
+                           codes.alias("codes")))
     return F.transform(one, tests)[0]
 
 
@@ -104,20 +134,31 @@ def _band(length: Column) -> Column:
 
 
 def clearing_limits(documents: DataFrame, text_col: str = "text", rate: float = RATE) -> list[float]:
-    """For each band of lengths, the p-value up to which tokens are cleared as ordered, by the
-    Benjamini-Hochberg rule over all tokens of the table.
+    """For each band of lengths, the p-value up to which tokens count as ordered.
 
-    P-values are counted in steps of a tenth of a power of ten, so only these counts are ranked.
+    Random tokens have p-values over one half as often as below, ordered ones hardly ever, so the
+    upper half tells how many random ones there are.  The limit is the least one at which those
+    flagged exceed the random ones expected there by no more than ``rate`` of them and two
+    standard errors.  P-values are counted in steps of a tenth of a power of ten, so only these
+    counts are compared.
     """
     tokens = documents.select(F.explode(F.regexp_extract_all(
         F.coalesce(F.col(text_col), F.lit("")), F.lit(TOKEN), F.lit(0))).alias("token"))
     steps = tokens.select(_band(F.length("token")).alias("band"), F.ceil(
         10 * F.log10(disorder(F.col("token")))).alias("step")).groupBy("band", "step").count()
-    ranked = steps.select("band", "step", F.sum("count").over(Window.partitionBy("band").orderBy("step")).alias("rank"),
-                          F.sum("count").over(Window.partitionBy("band")).alias("all"))
-    passed = ranked.where(F.pow(F.lit(10.0), F.col("step") / 10) <= rate * F.col("rank") / F.col("all"))
-    found = {r.band: 10 ** (r.step / 10) for r in passed.groupBy("band").agg(F.max("step").alias("step")).collect()}
-    return [found.get(b, 0.0) for b in range(len(BANDS))]
+    # Every band has a row at the least limit, with or without tokens there.
+    least = steps.sparkSession.range(len(BANDS)).select(F.col("id").alias("band"), F.floor(
+        F.lit(10 * log10(LEAST_LIMIT))).alias("step"), F.lit(0).cast("long").alias("count"))
+    above = Window.partitionBy("band").orderBy(F.desc("step"))
+    half = F.sum(F.when(F.col("step") > HALF, F.col("count")).otherwise(0)).over(Window.partitionBy("band"))
+    flagged = F.sum("count").over(above) - F.col("count")
+    limit = F.pow(F.lit(10.0), F.col("step") / 10)
+    counts = steps.unionByName(least).groupBy("band", "step").agg(F.sum("count").alias("count")).select(
+        "band", "step", limit.alias("limit"), flagged.alias("flagged"), (half / (1 - 10 ** (HALF / 10))).alias("random"))
+    enough = counts.where((F.col("step") >= F.floor(F.lit(10 * log10(LEAST_LIMIT)))) & (
+        F.col("flagged") * (1 - rate) <= F.col("random") * (1 - F.col("limit")) + 2 * F.sqrt("flagged")))
+    found = {r.band: r.limit for r in enough.groupBy("band").agg(F.min("limit").alias("limit")).collect()}
+    return [found.get(b, 1.0) for b in range(len(BANDS))]
 
 
 def scan(documents: DataFrame, limits: list[float], text_col: str = "text") -> DataFrame:
