@@ -127,3 +127,26 @@ def trailing_window_stats(df: DataFrame, entity: str, time_col: str, value: str,
          - F.sum(F.when(F.col("_kind") == 0, F.col("_cs")))).alias("_sum"))
     return out.select(key, F.col("window_rows").cast("long"),
                       (F.col("_sum") / F.col("window_rows")).cast("double").alias("window_mean"))
+
+
+def totals_before(points: DataFrame, events: DataFrame, entity: str, time_col: str, measures: list[str],
+                  bucket_us: int = 3_600_000_000) -> DataFrame:
+    """Each point with the totals of its entity's measures (longs) at times strictly before its own.
+
+    The difference between two points is the total of the stretch from the first (inclusive) to
+    the second (exclusive), so windows of any length cost two points each, however many events
+    they hold.  Ordered work runs inside (entity, bucket) partitions; one row per active bucket
+    carries the totals on.  Rows without a time are left out.
+    """
+    kept = [c for c in points.columns if c not in (entity, time_col)]
+    both = points.select(entity, time_col, F.struct(*kept).alias("_point"), *(
+        F.lit(0).cast("long").alias(m) for m in measures)).unionByName(
+        events.select(entity, time_col, *measures), allowMissingColumns=True).where(F.col(time_col).isNotNull())
+    both = both.withColumn("_t", _micros(time_col)).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)))
+    earlier = Window.partitionBy(entity).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy(entity, "_b").agg(*(F.sum(m).alias(m) for m in measures)).select(
+        entity, "_b", *(F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_{m}") for m in measures))
+    inside = Window.partitionBy(entity, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    return both.withColumns({m: F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures}).where(
+        "_point is not null").join(carried, [entity, "_b"]).select(
+        entity, time_col, "_point.*", *((F.col(m) + F.col(f"_{m}")).alias(m) for m in measures))

@@ -15,7 +15,7 @@ from .. import schemas
 from ..functions.expressions import content_name, is_known_slug
 from ..operators.readings import slug_readings, valued_readings
 from ..operators.subtypes import extract_subtype, union_subtypes
-from ..operators.timeline import trailing_window_stats
+from ..operators.timeline import totals_before, trailing_window_stats
 from ..session import prepare_session
 from ..sources.tables import application_tables, read_source
 from .warehouse_jobs import full_model
@@ -123,6 +123,45 @@ def heart_rate_rolling_baseline(spark: SparkSession, source_dir: str) -> DataFra
         F.col("window_rows").alias("window_readings"), F.col("window_mean").alias("baseline_bpm"))
 
 
+def heart_rate_around_activity(spark: SparkSession, source_dir: str, span_hours: float = 3.0) -> DataFrame:
+    """Per activity start: the patient's mean heart rate in the span before and after it, and the steps after.
+
+    Spans include their start, not their end.  Both are differences of running totals (see
+    :func:`~activity_warehouse.operators.timeline.totals_before`), so no activity is joined to the
+    readings around it.
+    """
+    prepare_session(spark)
+    app = application_tables(spark, source_dir)
+    starts = valued_readings(slug_readings(app["app_results"], "activity_start").select("id", "patient_id"),
+                             app["datetime_app_results"], ("value",)).where(F.col("value").isNotNull())
+    span = F.make_dt_interval(secs=F.lit(span_hours * 3600))
+    places = starts.select("app_result_id", "patient_id", F.col("value").alias("started"), F.posexplode(
+        F.array(F.col("value") - span, "value", F.col("value") + span)).alias("place", "at"))
+    parents = app["app_results"].where(F.col("content_slug").isin("heart_rate", "steps") & F.col("patient_id").isNotNull())
+    r = valued_readings(parents.select("id", "patient_id", "created_time", "content_slug"), app["integer_app_results"],
+                        ("value",)).where(F.col("value").isNotNull())
+    is_rate, value = F.col("content_slug") == "heart_rate", F.col("value").cast("long")
+    measures = r.select("patient_id", F.col("created_time").alias("at"), is_rate.cast("long").alias("rates"),
+                        F.when(is_rate, value).otherwise(0).alias("rate_sum"), (~is_rate).cast("long").alias("walks"),
+                        F.when(is_rate, 0).otherwise(value).alias("steps"))
+    names = ["rates", "rate_sum", "walks", "steps"]
+    totals = totals_before(places, measures, "patient_id", "at", names)
+    each = totals.groupBy("app_result_id", "patient_id", "started").agg(*(
+        F.max(F.when(F.col("place") == k, F.struct(*names))).alias(f"t{k}") for k in range(3)))
+
+    def between(a: int, b: int, name: str) -> F.Column:
+        return F.col(f"t{b}")[name] - F.col(f"t{a}")[name]
+
+    def mean(a: int, b: int) -> F.Column:
+        return F.when(between(a, b, "rates") > 0, between(a, b, "rate_sum") / between(a, b, "rates"))
+
+    return each.select(
+        "app_result_id", "patient_id", "started",
+        between(0, 1, "rates").alias("before_readings"), mean(0, 1).alias("before_bpm"),
+        between(1, 2, "rates").alias("after_readings"), mean(1, 2).alias("after_bpm"),
+        F.when(between(1, 2, "walks") > 0, between(1, 2, "steps")).alias("steps_after"))
+
+
 def top_patients_by_readings(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The k patients with the most readings (ties by patient id), ranked 1..k."""
     prepare_session(spark)

@@ -8,7 +8,7 @@ import math
 import random
 
 from activity_warehouse.operators.timeline import (exact_quantile_by_group, sessionize,
-                                                   trailing_window_stats)
+                                                   totals_before, trailing_window_stats)
 from activity_warehouse.session import prepare_session
 
 T0 = dt.datetime(2025, 2, 3, 22, 0)
@@ -68,3 +68,16 @@ def test_exact_quantile_matches_brute_force(spark):
     for g in {r[0] for r in rows}:
         vals = sorted(x for g2, x in rows if g2 == g)
         assert got[g] == vals[math.ceil(0.99 * len(vals)) - 1]
+
+
+def test_totals_before_match_brute_force(spark):
+    prepare_session(spark)
+    rows = _events()
+    events = spark.createDataFrame([*rows, (0, 1, None, 50)], "id long, entity long, at timestamp_ntz, value long")
+    # Points at event times (ties), between them, before all, after all, and of an entity without events.
+    points = [(k, e, t + dt.timedelta(minutes=m)) for k, (_, e, t, _) in enumerate(rows[::7]) for m in (0, 13)]
+    points += [(-1, 1, T0 - dt.timedelta(days=9)), (-2, 2, T0 + dt.timedelta(days=999)), (-3, 77, T0)]
+    got = totals_before(spark.createDataFrame(points, "key long, entity long, at timestamp_ntz"), events, "entity", "at",
+                        ["value"]).collect()
+    want = sorted((k, e, t, sum(v for _, e2, t2, v in rows if e2 == e and t2 < t)) for k, e, t in points)
+    assert sorted((r.key, r.entity, r.at, r.value) for r in got) == want
