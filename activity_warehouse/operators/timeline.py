@@ -150,3 +150,31 @@ def totals_before(points: DataFrame, events: DataFrame, entity: str, time_col: s
     return both.withColumns({m: F.coalesce(F.sum(m).over(inside), F.lit(0)) for m in measures}).where(
         "_point is not null").join(carried, [entity, "_b"]).select(
         entity, time_col, "_point.*", *((F.col(m) + F.col(f"_{m}")).alias(m) for m in measures))
+
+
+def greatest_open(points: DataFrame, spans: DataFrame, entity: str, time_col: str, opens: str, closes: str,
+                  value: str, longest_us: int) -> DataFrame:
+    """Each point with the greatest ``value`` among its entity's spans open at its time, or NULL.
+
+    A span is open after ``opens`` and up to ``closes`` (microseconds), ``longest_us`` at most.
+    It is covered by aligned blocks of 1, 2, 4, ... microseconds, at most two of each size, and
+    each block keeps only its greatest value.  A point looks up the one block of each size
+    that it lies in, so however many spans an entity has open, no point meets them one by one.
+    """
+    sizes = F.sequence(F.lit(0), F.lit(int(longest_us).bit_length()))
+
+    def halved(x: F.Column, times: F.Column) -> F.Column:
+        return F.call_function("shiftright", x, times)
+
+    def edges(k: F.Column) -> F.Column:
+        low, high = -halved(-(F.col(opens) + 1), k), halved(F.col(closes) + 1, k)
+        return F.array(*(F.when((low < high) & (edge.bitwiseAND(1) == 1), F.struct(k.alias("size"), block.alias("block")))
+                         for edge, block in ((low, low), (high, high - 1))))
+
+    cover = F.filter(F.flatten(F.transform(sizes, edges)), lambda b: b.isNotNull())
+    blocks = spans.select(entity, value, F.explode(cover).alias("_b")).groupBy(
+        entity, F.col("_b.size").alias("_size"), F.col("_b.block").alias("_block")).agg(F.max(value).alias(value))
+    around = F.transform(sizes, lambda k: F.struct(k.alias("size"), halved(_micros(time_col), k).alias("block")))
+    asked = points.withColumn("_b", F.explode(around)).select(
+        *points.columns, F.col("_b.size").alias("_size"), F.col("_b.block").alias("_block"))
+    return asked.join(blocks, [entity, "_size", "_block"], "left").groupBy(*points.columns).agg(F.max(value).alias(value))
