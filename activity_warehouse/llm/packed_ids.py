@@ -141,6 +141,9 @@ def encode_texts(texts: list[str], tokenizer: bytes) -> list[bytes]:
     merges, rest = model.model, []
     for word in (new - ended | {w[:-1] for w in ended} | {b".", b","}) - known.keys():
         text = word.decode()
+        if word.isalpha():  # ASCII letters stand for themselves
+            known[word] = array("I", [t.id for t in merges.tokenize(text)]).tobytes()
+            continue
         if text.isalpha() and text.lower() == text and unicodedata.is_normalized("NFC", text):
             found = merges.tokenize(word.decode("latin-1").translate(_BYTE_CHARS))
             known[word] = array("I", [t.id for t in found]).tobytes()
