@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
 from activity_warehouse.session import prepare_session
-from activity_warehouse.sources.warehouse import InterruptedWrite, Warehouse
+from activity_warehouse.sources.warehouse import PARTITION_COLUMN, InterruptedWrite, Warehouse, with_partition_column
 from test_warehouse_store import SCHEMA, _rows
 
 DAYS = [dt.datetime(2025, 2, 3 + i, 12) for i in range(3)]
@@ -52,3 +53,40 @@ def test_deleting_all_rows_of_a_day_keeps_the_others(spark, scratch):
     assert _rows(wh) == [(0, "a"), (2, "a")]
     assert wh.delete_insert("t", spark.createDataFrame([(1, DAYS[1], "b")], SCHEMA), ["k"], SCHEMA) == 1
     assert _rows(wh) == [(0, "a"), (1, "b"), (2, "a")]
+
+
+def test_copies_go_once_their_load_is_published(spark, scratch):
+    prepare_session(spark)
+    wh = Warehouse(spark, scratch)
+    for value in ("a", "b", "c"):
+        wh.delete_insert("t", spark.createDataFrame([(i, DAYS[i], value) for i in range(3)], SCHEMA), ["k"], SCHEMA)
+    wh.replace("t", spark.createDataFrame([(1, DAYS[1], "d")], SCHEMA))
+    wh.flush()
+    assert not list(Path(scratch, "_pending").rglob("*.parquet"))
+    assert _rows(Warehouse(spark, scratch)) == [(1, "d")]
+
+
+@pytest.mark.parametrize("stop_at", ["after_stage", "during_publish", "after_publish"])
+def test_interrupted_first_load_is_published_or_written_again(spark, scratch, stop_at):
+    prepare_session(spark)
+
+    def crash(event, table):
+        if event == stop_at:
+            raise InterruptedWrite(event)
+
+    with pytest.raises(InterruptedWrite):
+        Warehouse(spark, scratch, crash).delete_insert(
+            "t", spark.createDataFrame([(i, DAYS[i], "a") for i in range(3)], SCHEMA), ["k"], SCHEMA)
+    wh = Warehouse(spark, scratch)
+    assert not wh.exists("t") and wh.recover() == ["t"]
+    assert _rows(wh) == [(0, "a"), (1, "a"), (2, "a")] and Warehouse(spark, scratch).recover() == []
+
+
+def test_half_written_first_load_counts_for_nothing(spark, scratch):
+    prepare_session(spark)
+    rows = spark.createDataFrame([(i, DAYS[i], "half") for i in range(3)], SCHEMA)
+    with_partition_column(rows).write.partitionBy(PARTITION_COLUMN).parquet(f"{scratch}/t")
+    wh = Warehouse(spark, scratch)
+    assert wh.read("t", SCHEMA) is None
+    wh.delete_insert("t", spark.createDataFrame([(1, DAYS[1], "whole")], SCHEMA), ["k"], SCHEMA)
+    assert _rows(wh) == [(1, "whole")]
