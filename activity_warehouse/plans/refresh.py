@@ -85,7 +85,8 @@ def build_staging(wh: Warehouse, lookback_seconds: float = 0.0, extra: tuple[str
         found = high_water_mark_by_group(staging, "activity_type", "created_time")
         marks = {s.activity_type: found.get(s.activity_type) for s in schemas.SUBTYPES}
     batch = models.staging_batch(landed_tables(wh, extra), marks, lookback_seconds, extra)
-    return wh.delete_insert(schemas.STAGING_TABLE, enforce_contract(batch, schema), ["user_activity_key"], schema)
+    return wh.delete_insert(schemas.STAGING_TABLE, enforce_contract(batch, schema), ["user_activity_key"], schema,
+                            read_by_day=True)
 
 
 def build_dimension(wh: Warehouse) -> tuple[int, int]:
@@ -133,7 +134,7 @@ def build_fact(wh: Warehouse, lookback_seconds: float = 0.0, extra: tuple[str, .
     dim = wh.read(schemas.DIMENSION_TABLE, schemas.DIMENSION, partitioned=False)
     slugs = dim.select("content_slug") if dim is not None else None
     batch = fact_batch(staging, wh.read(schemas.FACT_TABLE, schema), lookback_seconds, slugs)
-    return wh.delete_insert(schemas.FACT_TABLE, batch, ["user_activity_key"], schema)
+    return wh.delete_insert(schemas.FACT_TABLE, batch, ["user_activity_key"], schema, read_by_day=True)
 
 
 def _tables_for_tests(wh: Warehouse) -> dict[str, DataFrame]:
