@@ -67,16 +67,20 @@ def run_tests(tables: dict[str, DataFrame], tests: list[Test],
         counts: dict = {}
         if len(uq) == 1:
             # One job for the table: group by the unique column, then count rows,
-            # NULLs of every not-null column and repeated non-NULL keys.
+            # NULLs of every not-null column and repeated non-NULL keys.  Texts are
+            # shuffled as hashes; only if one repeats are the texts themselves compared.
             key = uq[0].column_name
-            g = df.groupBy(key).agg(F.count(F.lit(1)).alias("_c"),
+            hashed = isinstance(df.schema[key].dataType, T.StringType)
+            g = df.groupBy((F.xxhash64(key) if hashed else F.col(key)).alias("_k"),
+                           F.col(key).isNotNull().alias("_set")).agg(F.count(F.lit(1)).alias("_c"),
                                     *[F.count_if(F.col(t.column_name).isNull()).alias(f"n{i}")
                                       for i, t in enumerate(nn)])
             row = g.agg(F.sum("_c").alias("rows"),
-                        F.count_if(F.col(key).isNotNull() & (F.col("_c") > 1)).alias("dups"),
+                        F.count_if(F.col("_set") & (F.col("_c") > 1)).alias("dups"),
                         *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(nn))]).first()
             counts = {t: int(row[f"n{i}"] or 0) for i, t in enumerate(nn)}
-            counts[uq[0]] = int(row["dups"] or 0)
+            repeated = int(row["dups"] or 0)
+            counts[uq[0]] = check_unique(df, [key]).count() if hashed and repeated else repeated
             if row_counts is not None:
                 row_counts[name] = int(row["rows"] or 0)
         elif nn or uq or row_counts is not None:
