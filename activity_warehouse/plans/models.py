@@ -30,13 +30,24 @@ FACT_TESTS = [Test(schemas.FACT_TABLE, "relationships", "content_slug",
 ALL_TESTS = LANDING_TESTS + STAGING_TESTS + FACT_TESTS
 
 
+def changed_readings(app: dict[str, DataFrame], spec: Subtype, mark: str | None,
+                     lookback_seconds: float = 0.0, extra_parent_columns: tuple[str, ...] = ()
+                     ) -> DataFrame:
+    """One subtype's readings changed since the mark, not yet lineage-stamped."""
+    return extract_subtype(app["app_results"], app[spec.child_table], spec, mark,
+                           lookback_seconds, extra_parent_columns)
+
+
+def stamped(readings: DataFrame, load_id: str) -> DataFrame:
+    """Readings with the lineage columns of the landing tables."""
+    return stamp_lineage(readings, load_id, ["app_result_id"])
+
+
 def landing_batch(app: dict[str, DataFrame], spec: Subtype, mark: str | None, load_id: str,
                   lookback_seconds: float = 0.0, extra_parent_columns: tuple[str, ...] = ()
                   ) -> DataFrame:
     """The batch one landing load upserts: changed readings, lineage-stamped."""
-    batch = extract_subtype(app["app_results"], app[spec.child_table], spec, mark,
-                            lookback_seconds, extra_parent_columns)
-    return stamp_lineage(batch, load_id, ["app_result_id"])
+    return stamped(changed_readings(app, spec, mark, lookback_seconds, extra_parent_columns), load_id)
 
 
 def render_value(spec: Subtype) -> F.Column:

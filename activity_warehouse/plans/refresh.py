@@ -58,8 +58,9 @@ def land(wh: Warehouse, app: dict[str, DataFrame], spec: schemas.Subtype, load_i
     schema = schemas.widened(schemas.landing_schema(spec), extra_parent_columns)
     if mark is ...:
         mark = high_water_mark(wh.read(spec.landing_table, schema))
-    batch = models.landing_batch(app, spec, mark, load_id, lookback_seconds, extra_parent_columns)
-    return wh.delete_insert(spec.landing_table, batch, ["app_result_id"], schema)
+    batch = models.changed_readings(app, spec, mark, lookback_seconds, extra_parent_columns)
+    return wh.delete_insert(spec.landing_table, batch, ["app_result_id"], schema,
+                            derive=lambda rows: models.stamped(rows, load_id))
 
 
 def landed_tables(wh: Warehouse, extra: tuple[str, ...] = ()) -> dict[str, DataFrame]:

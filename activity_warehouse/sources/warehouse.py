@@ -28,6 +28,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -220,12 +221,12 @@ class Warehouse:
         self._publish_staged(name, path, partitioned=partitioned)
         self._spent.append(path)
 
-    def _first_load(self, name: str, df: DataFrame, read_by_day: bool = False) -> int:
+    def _first_load(self, name: str, df: DataFrame, read_by_day: bool = False,
+                    derive: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Write and publish a table that doesn't exist yet; returns its rows."""
         found = Observation(f"first_load_{uuid.uuid4().hex[:8]}")
-        self._write(name, _by_day(with_partition_column(df).observe(found, F.count(F.lit(1)).alias("rows")),
-                                    deal=not read_by_day),
-                    partitioned=True, full_replace=True)
+        rows = _by_day(with_partition_column(df).observe(found, F.count(F.lit(1)).alias("rows")), deal=not read_by_day)
+        self._write(name, derive(rows) if derive else rows, partitioned=True, full_replace=True)
         self._publish_staged(name, "")
         return int(found.get["rows"])
 
@@ -244,7 +245,8 @@ class Warehouse:
         self._spent.append(path)
 
     def delete_insert(self, name: str, batch: DataFrame, keys: list[str],
-                      schema: T.StructType, days_may_move: bool = False, read_by_day: bool = False) -> int:
+                      schema: T.StructType, days_may_move: bool = False, read_by_day: bool = False,
+                      derive: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Delete target rows whose keys are in the batch, then insert the whole batch.
 
         The batch of a later load is materialised once in the warehouse folder.  Only the days that hold batch rows,
@@ -260,12 +262,15 @@ class Warehouse:
 
         ``read_by_day=True`` says that the batch comes straight from tables of the
         warehouse.  Their files hold one day each, so a first load needs no shuffle.
+
+        ``derive`` adds columns that follow from a row's others.  A first load adds them
+        after its shuffle, which random text such as hashes would make much larger.
         """
         self.recover(name)
         self.replaced_rows[name] = 0
         if not self.exists(name):
-            return self._first_load(name, batch, read_by_day)
-        staged_batch, path, n, days = self._materialise(name, with_partition_column(batch))
+            return self._first_load(name, batch, read_by_day, derive)
+        staged_batch, path, n, days = self._materialise(name, with_partition_column(derive(batch) if derive else batch))
         if n == 0:
             self._spent.append(path)
             return 0

@@ -9,7 +9,10 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from activity_warehouse import schemas
+from activity_warehouse.plans import models, refresh
 from activity_warehouse.session import prepare_session
+from activity_warehouse.sources.tables import read_source
 from activity_warehouse.sources.warehouse import InterruptedWrite, Warehouse
 
 SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("created_time", T.TimestampType()),
@@ -70,3 +73,18 @@ def test_crash_between_stage_and_publish_is_repaired(spark, scratch):
     again.flush()
     assert _rows(again) == [(1, "a"), (2, "b")]
     assert Warehouse(spark, scratch).recover() == []
+
+
+def test_first_load_shuffles_no_derived_columns(spark, scratch, monkeypatch):
+    prepare_session(spark)
+    wh, written = Warehouse(spark, scratch), []
+    write = wh._write
+    monkeypatch.setattr(wh, "_write", lambda name, df, **how: (written.append(df), write(name, df, **how)))
+    app = {n: read_source(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), n)
+           for n in ("app_results", *schemas.CHILD_TABLES)}
+    assert refresh.land(wh, app, schemas.INTEGER, "load") > 0
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5(" in plan.split("RebalancePartitions")[0] and "md5(" not in plan.split("RebalancePartitions")[1]
+    rows = wh.read(schemas.INTEGER.landing_table, schemas.landing_schema(schemas.INTEGER))
+    want = models.landing_batch(app, schemas.INTEGER, None, "load").select(*rows.columns)
+    assert rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
