@@ -190,7 +190,8 @@ class Warehouse:
     def _publish(self, name, load_id, staged_path, partitioned, full_replace, emptied="") -> None:
         self._fault("during_publish", name)
         if staged_path:
-            staged = self.spark.read.parquet(staged_path)
+            # An upsert stages its batch and the rows it keeps in two folders of one copy.
+            staged = self.spark.read.option("recursiveFileLookup", "true").parquet(staged_path)
             self._write(name, _by_day(staged) if partitioned else staged, partitioned, full_replace)
             for day in filter(None, (emptied or "").split(",")):
                 # A dynamic overwrite leaves days alone that it has no rows for.
@@ -239,9 +240,14 @@ class Warehouse:
         if not self.exists(name):
             self._first_load(name, contents)
             return
-        _, path, _, filled = self._materialise(name, with_partition_column(contents))
-        emptied = [_NULL_DAY if d is None else d.isoformat() for d in set(days) - set(filled)]
-        self._publish_staged(name, path, full_replace=False, emptied=",".join(sorted(emptied)))
+        path = self._new_path(name)
+        _, _, filled = self._materialise(path, with_partition_column(contents))
+        self._publish_days(name, path, set(days) - set(filled))
+
+    def _publish_days(self, name: str, path: str, emptied: set) -> None:
+        """Publish a staged copy of some days; those in ``emptied`` lose all their rows."""
+        folders = sorted(_NULL_DAY if d is None else d.isoformat() for d in emptied)
+        self._publish_staged(name, path, full_replace=False, emptied=",".join(folders))
         self._spent.append(path)
 
     def delete_insert(self, name: str, batch: DataFrame, keys: list[str],
@@ -249,9 +255,9 @@ class Warehouse:
                       derive: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Delete target rows whose keys are in the batch, then insert the whole batch.
 
-        The batch of a later load is materialised once in the warehouse folder.  Only the days that hold batch rows,
-        or rows the batch replaces, are read back (partition-pruned by a literal
-        day list) and rewritten.  Returns the number of batch rows; 0 means
+        A later load stages its batch once, and beside it the rows that stay.  Only the days
+        that hold batch rows, or rows the batch replaces, are read back (partition-pruned by a
+        literal day list) and rewritten.  Returns the number of batch rows; 0 means
         nothing was written.  How many rows they replaced is counted in the same
         write and kept in ``replaced_rows``.
 
@@ -270,24 +276,29 @@ class Warehouse:
         self.replaced_rows[name] = 0
         if not self.exists(name):
             return self._first_load(name, batch, read_by_day, derive)
-        staged_batch, path, n, days = self._materialise(name, with_partition_column(derive(batch) if derive else batch))
-        if n == 0:
-            self._spent.append(path)
-            return 0
         # The day column comes from the folder names, so filters on it prune
         # whole partitions instead of reading the table.
         target = self.read(name, schema, keep_partition_column=True)
+        path = self._new_path(name)
+        # Both parts of the staged copy have the same columns.
+        staged_batch, n, days = self._materialise(f"{path}/batch", with_partition_column(
+            derive(batch) if derive else batch).unionByName(target.limit(0), allowMissingColumns=True))
+        if n == 0:
+            self._spent.append(path)
+            return 0
+        batch_days = set(days)
         batch_keys = staged_batch.select(*keys).distinct().withColumn("_taken", F.lit(True))
         if days_may_move:
-            days += [r[PARTITION_COLUMN] for r in
+            days = days + [r[PARTITION_COLUMN] for r in
                      target.where(~_in_days(days)).join(batch_keys, keys, "left_semi")
                      .select(PARTITION_COLUMN).distinct().collect()]
         found = Observation(f"replaced_{uuid.uuid4().hex[:8]}")
         old = target.where(_in_days(days)).join(batch_keys, keys, "left").observe(
             found, F.count("_taken").alias("rows"))
-        self.rewrite_days(name, days, old.where("_taken IS NULL").drop("_taken").unionByName(
-            staged_batch, allowMissingColumns=True))
-        self._spent.append(path)
+        self._fault("before_stage", name)
+        _, _, kept_days = self._materialise(f"{path}/kept", old.where("_taken IS NULL").drop("_taken").unionByName(
+            staged_batch.limit(0), allowMissingColumns=True).select(*staged_batch.columns))
+        self._publish_days(name, path, set(days) - set(kept_days) - batch_days)
         self.replaced_rows[name] = int(found.get.get("rows") or 0)
         return n
 
@@ -305,17 +316,16 @@ class Warehouse:
             self.rewrite_days(name, days, target.where(_in_days(days)).join(doomed, keys, "left_anti"))
         return sum(r["count"] for r in per_day)
 
-    def _materialise(self, name: str, df: DataFrame) -> tuple[DataFrame, str, int, list]:
-        """Write ``df`` under ``_pending``; its row count and days are observed
+    def _materialise(self, path: str, df: DataFrame) -> tuple[DataFrame, int, list]:
+        """Write ``df`` to a new folder; its row count and days are observed
         during that write (the day set is small: one entry per calendar day)."""
-        path = self._new_path(name)
         obs = Observation(f"materialise_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows"),
                    F.collect_set(F.coalesce(F.col(PARTITION_COLUMN).cast("string"), F.lit(""))).alias("days")
                    ).write.option("compression", COMPRESSION).parquet(path)
         m = obs.get
         days = [None if d == "" else date.fromisoformat(d) for d in (m["days"] or [])]
-        return self.spark.read.schema(df.schema).parquet(path), path, int(m["rows"]), days
+        return self.spark.read.schema(df.schema).parquet(path), int(m["rows"]), days
 
     def _new_path(self, name: str) -> str:
         return f"{self.root}/_pending/{name}/{uuid.uuid4().hex}"

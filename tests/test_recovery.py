@@ -90,3 +90,9 @@ def test_half_written_first_load_counts_for_nothing(spark, scratch):
     assert wh.read("t", SCHEMA) is None
     wh.delete_insert("t", spark.createDataFrame([(1, DAYS[1], "whole")], SCHEMA), ["k"], SCHEMA)
     assert _rows(wh) == [(1, "whole")]
+
+
+def test_an_upsert_stages_each_row_once(spark, scratch):
+    _interrupted(spark, scratch)
+    staged = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/_pending")
+    assert [(r.k, r.v) for r in staged.collect()] == [(1, "late")]
