@@ -90,6 +90,18 @@ def test_passages_with_a_word_added_or_behind_fragments(spark):
     assert len(pairs) >= 2 * 38
 
 
+def test_passages_behind_long_fragments(spark):
+    rng = random.Random(11)
+    rows, passages = [], [_text(rng, 60).split() for _ in range(30)]
+    for k, p in enumerate(passages):
+        # Made up: the smallest ids hold long fragments, so most windows of the whole passage meet one first.
+        for i, t in enumerate([p[:40], p[10:50], p[20:], p, p]):
+            rows.append((1000 * i + k, f"{_text(rng, 60)} {' '.join(t)} {_text(rng, 60)}"))
+    found = passage_windows.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {
+        (a + k, b + k) for k in range(30) for a, b in ((3000, 4000), (4000, 3000))}
+
+
 def test_leaks_exact_and_edited(spark):
     rng = random.Random(7)
     item, long_item = _text(rng, 40), _text(rng, 300)
