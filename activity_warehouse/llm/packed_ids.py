@@ -13,7 +13,9 @@ order over the whole folder.
 
 from __future__ import annotations
 
+import codecs
 import os
+import string
 import unicodedata
 import zlib
 from array import array
@@ -22,6 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,9 +41,16 @@ _COUNTS = np.array([n for n, _ in LAYOUTS])
 _PAD = max(n for n, _ in LAYOUTS)
 _BITS = np.array([n.bit_length() for n in range(1 << 16)], np.uint8)
 #: Byte-level tokenizers write the bytes that Latin-1 can't print as the characters from U+0100 on.
-_BYTE_CHARS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+_BYTE_CHARS = list(map(chr, range(256)))
+for _i, _b in enumerate([*range(33), *range(127, 161), 173]):
+    _BYTE_CHARS[_b] = chr(256 + _i)
+_BYTE_CHARS = "".join(_BYTE_CHARS)
+#: ASCII marks that are encoded apart from letters before them; an apostrophe can start a suffix.
+_MARKS = string.punctuation.replace("'", "").encode()
 ROW_IDS = 1 << 18
 CACHED_WORDS = 1_000_000
+#: Text encoded at once: the more, the fewer words are looked up again.
+ENCODED_BYTES = 1 << 22
 FILE_SCHEMA = ("shard int, first_token long, doc_ids array<long>, n_tokens array<long>, "
                "words binary, blocks binary")
 
@@ -110,49 +120,78 @@ def unpack(packed: np.ndarray, blocks: np.ndarray, n: int) -> np.ndarray:
 
 
 @cache
-def _loaded(tokenizer: bytes) -> tuple[Callable, list[bytes], dict[bytes, bytes]]:
+def _loaded(tokenizer: bytes) -> tuple[Callable, list[str], dict[bytes, bytes], dict[bytes, bytes]]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer.decode())
-    return model, [t.content.lower().encode() for t in model.get_added_tokens_decoder().values()], {}
+    return model, [t.content.lower() for t in model.get_added_tokens_decoder().values()], {}, {}
 
 
-def encode_texts(texts: list[str], tokenizer: bytes) -> list[bytes]:
-    """Ids of each text, as little-endian 32-bit integers.
+def _lower_letters(word: bytes) -> bytes | None:
+    """The word in lower case, if it is letters alone before and after, and in NFC."""
+    text = word.decode()
+    lower = text.lower()
+    # Python lowers a sigma by its place in the word, tokenizers don't.
+    if text.isalpha() and lower.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text):
+        return lower.encode()
+    return None
+
+
+def encode_texts(texts: pa.Array, tokenizer: bytes, end_id: int) -> list[np.ndarray]:
+    """Ids of each text (null: empty), followed by ``end_id``.
 
     For byte-level tokenizers that put texts in lower case and NFC, drop white space and
     never join letters with other characters: so each distinct word is encoded once, and
-    one of letters alone goes straight to the tokenizer's merge model.  A text that holds
-    a control token is encoded whole.
+    the letters of one that has only marks after them go straight to the tokenizer's merge
+    model.  A text that holds a control token is encoded whole.
     """
-    model, controls, known = _loaded(tokenizer)
+    model, controls, known, letters = _loaded(tokenizer)
     if len(known) > CACHED_WORDS:
         known.clear()
+        letters.clear()
 
     def ids(some: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in model.encode_batch_fast(some, add_special_tokens=False)]
 
-    lower = [t.encode().lower() for t in texts]
-    whole = {i for i, t in enumerate(lower) if any(c in t for c in controls)}
-    split = [() if i in whole else t.split() for i, t in enumerate(lower)]  # at ASCII white space
-    new = set().union(*split) - known.keys()
-    ended = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-    merges, rest = model.model, []
-    for word in (new - ended | {w[:-1] for w in ended} | {b".", b","}) - known.keys():
-        text = word.decode()
-        if word.isalpha():  # ASCII letters stand for themselves
-            known[word] = array("I", [t.id for t in merges.tokenize(text)]).tobytes()
-            continue
-        if text.isalpha() and text.lower() == text and unicodedata.is_normalized("NFC", text):
-            found = merges.tokenize(word.decode("latin-1").translate(_BYTE_CHARS))
-            known[word] = array("I", [t.id for t in found]).tobytes()
+    lower = pc.ascii_lower(pc.fill_null(texts, ""))
+    whole = np.zeros(len(texts), bool)
+    for control in controls:
+        whole |= pc.match_substring(lower, control).to_numpy(zero_copy_only=False)
+    split = pc.ascii_split_whitespace(pc.if_else(pa.array(whole), "", lower))
+    found = split.flatten().dictionary_encode()
+    distinct = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    merges, rest, marked = model.model, [], []
+    for word in set(distinct) - known.keys():
+        run = word.rstrip(_MARKS)
+        if run not in letters:
+            spelt = run if run.isalpha() else _lower_letters(run)
+            if not spelt:
+                rest.append(word)
+                continue
+            pieces = merges.tokenize(codecs.charmap_decode(spelt, "strict", _BYTE_CHARS)[0])
+            letters[run] = array("I", [t.id for t in pieces]).tobytes()
+        if len(run) == len(word):
+            known[word] = letters[run]
         else:
-            rest.append(word)
+            marked.append((word, run, word[len(run):]))
+    rest += {m for _, _, m in marked} - known.keys() - set(rest)
     known.update(zip(rest, ids([w.decode() for w in rest])))
-    known.update({w: known[w[:-1]] + known[w[-1:]] for w in ended})
-    return [ids([texts[i]])[0] if i in whole else b"".join(map(known.__getitem__, ws))
-            for i, ws in enumerate(split)]
+    known.update((w, letters[run] + known[marks]) for w, run, marks in marked)
+
+    # Each text is its words' ids, then the end id or, for a text encoded whole, all its ids.
+    end, held = array("I", [end_id]).tobytes(), np.flatnonzero(whole)
+    table = [*map(known.__getitem__, distinct), end, *(i + end for i in ids(texts.take(pa.array(held)).to_pylist()))]
+    last = np.full(len(texts), len(distinct))
+    last[held] += 1 + np.arange(len(held))
+    ends = np.cumsum(pc.list_value_length(split).to_numpy())
+    rows = np.insert(found.indices.to_numpy(), ends, last)
+    sizes = np.fromiter(map(len, table), np.int64, len(table)) // 4
+    starts, size = np.cumsum(sizes) - sizes, sizes[rows]
+    after = np.cumsum(size)
+    flat = np.frombuffer(b"".join(table), np.uint32)
+    out = flat[np.repeat(starts[rows] - after + size, size) + np.arange(after[-1])]
+    return np.split(out, after[ends + np.arange(len(texts))][:-1])
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int,
@@ -169,7 +208,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
-        docs, parts, held, end = [], [], 0, array("I", [end_id]).tobytes()
+        docs, parts, held = [], [], 0
 
         def row() -> pa.RecordBatch:
             packed, blocks = pack(np.concatenate(parts))
@@ -179,12 +218,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                 pa.array([packed.tobytes()], pa.binary()), pa.array([blocks.tobytes()], pa.binary())],
                 names=["shard", "first_token", "doc_ids", "n_tokens", "words", "blocks"])
 
-        for batch in slices(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for doc, ids in zip(batch.column("id").to_pylist(), encode_texts(texts, tokenizer.value)):
+        for batch in slices(batches, size=ENCODED_BYTES):
+            encoded = encode_texts(batch.column("text"), tokenizer.value, end_id)
+            for doc, ids in zip(batch.column("id").to_pylist(), encoded):
                 docs.append(doc)
-                parts.append(np.frombuffer(ids + end, np.uint32))
-                held += len(parts[-1])
+                parts.append(ids)
+                held += len(ids)
                 if held >= ROW_IDS:
                     yield row()
                     first, docs, parts, held = first + held, [], [], 0

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from activity_warehouse.llm import packed_ids, piece_codec
@@ -49,6 +50,28 @@ def test_files_hold_the_library_ids_in_order(spark, documents, tokenizers, scrat
     assert got == want
 
 
+def test_letters_with_marks_are_encoded_once(monkeypatch, tokenizers):
+    """The slow way through the whole tokenizer is for other words, and for each run of marks once."""
+    from tokenizers import Tokenizer
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.model, self.seen = tokenizer, tokenizer.model, []
+
+        def encode_batch_fast(self, texts, **options):
+            self.seen += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    model = Counted(Tokenizer.from_file(os.path.join(tokenizers, "word_bpe_49k.json")))
+    monkeypatch.setattr(packed_ids, "_loaded", lambda _: (model, ["<|endoftext|>"], {}, {}))
+    # Made up: marks after letters, letters that change in lower case or NFC, suffixes, an inner control token.
+    texts = ["tree!! Tree### \u00c9t\u00e9!! \u00e9t\u00e9###", "e\u0301!! \u0130, \u03a3\u03a3. it's!! a1!!", None, "x<|ENDOFTEXT|>!!", "!!"]
+    got = packed_ids.encode_texts(pa.array(texts), b"", end_id=2)
+    assert [ids.tolist() for ids in got] == [
+        model.tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+    assert sorted(model.seen) == sorted(["", "!!", "###", "a1!!", "e\u0301!!", "it's!!", "\u0130,", "\u03a3\u03a3.", texts[3]])
+
+
 def test_pieces_match_the_library(documents, tokenizers):
     from sentencepiece import SentencePieceProcessor
 
